@@ -74,7 +74,7 @@ def session_facts(annotated: DataFrame) -> DataFrame:
     ).drop("head")
 
 
-def filled_load_lines(annotated: DataFrame) -> DataFrame:
+def filled_load_lines(annotated: DataFrame, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
     """Lines that set a section or table or carry counts, with the section
     and table in force at each (carried forward in line order)."""
     relevant = annotated.where(
@@ -85,7 +85,7 @@ def filled_load_lines(annotated: DataFrame) -> DataFrame:
         relevant,
         keys=["logscan_id"],
         order=order,
-        bucket=F.floor(F.col("line_number") / BUCKET_WIDTH),
+        bucket=F.floor(F.col("line_number") / bucket_width),
         carry={"section": F.col("section_set"), "table_name": F.col("table_set")},
     )
 
