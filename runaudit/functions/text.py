@@ -75,7 +75,7 @@ def month_number(abbrev: Column) -> Column:
     pairs = []
     for i, name in enumerate(P.MONTHS, start=1):
         pairs += [F.lit(name), F.lit(i)]
-    return F.element_at(F.create_map(*pairs), F.lower(abbrev))
+    return F.try_element_at(F.create_map(*pairs), F.lower(abbrev))
 
 
 def multi_format_timestamp(line: Column, fallback: Column) -> Column:

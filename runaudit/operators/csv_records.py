@@ -7,20 +7,21 @@ record depends only on whether the previous line ended inside an open quote.
 
 Each line is a map of that one bit: from "at a record start" and from "inside
 a quote" to "ends inside a quote". Such a map is a constant, the identity or
-a negation. The state at every line is therefore given by the last constant
-line before it and the number of negating lines since, both running values
-that ``runaudit.operators.ordered.running`` computes bucket by bucket, so a
-huge CSV file is not one task. Lines are then grouped per record (records are
-short) and split into cells with regular expressions.
+a negation, so the state after any prefix of lines is given by the last
+constant line in it and the number of negating lines since. That is computed
+in buckets of consecutive lines (so a huge CSV file is not one task) and the
+buckets are chained per file. Single-line records need no grouping; the rare
+multi-line ones are grouped per record. Cells are split with regular
+expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runaudit.functions import text as X
-from runaudit.operators.ordered import BUCKET_WIDTH, running
+from runaudit.operators.ordered import BUCKET_WIDTH
 
 # One CSV field: closed quoted field (and any text after its closing quote),
 # an unclosed quoted field running to the end, an unquoted field, or nothing.
@@ -50,55 +51,109 @@ def split_cells(record: Column) -> Column:
     return F.when(record == "", F.array().cast("array<string>")).otherwise(F.transform(fields, unquote))
 
 
+def _odd(n: Column) -> Column:
+    return (n % 2) == 1
+
+
 def csv_records(lines: DataFrame, keys: list[str], bucket_width: int = BUCKET_WIDTH) -> DataFrame:
     """Records of CSV files given as numbered lines.
 
-    ``lines`` has the file key columns ``keys`` plus ``line_no``, ``line`` and
-    ``last_line_no`` (the file's greatest line number). The file text is its
-    lines joined by line feeds, so a blank last line ends the text rather
-    than forming a record. Returns one row per record after the header: the
-    keys, ``record_number`` (1-based, blank records included), ``header`` and
-    ``cells``. ``bucket_width`` bounds the lines one task orders at a time.
+    ``lines`` has the file key columns ``keys`` plus ``line_no`` and ``line``.
+    The file text is its lines joined by line feeds, so a blank last line
+    ends the text rather than forming a record. Returns one row per record
+    after the header: the keys, ``record_number`` (1-based, blank records
+    included), ``header`` and ``cells``.
+
+    One ordered pass per bucket of ``bucket_width`` lines computes, for both
+    possible states at the bucket's start, each line's end state and the
+    running count of records ended. A per-file pass over the (few) bucket
+    summaries then fixes each bucket's true starting state.
     """
     body = F.col("line_no") >= 2
     from_start = F.col("line").rlike(ENDS_OPEN)
     from_quote = F.concat(F.lit('"'), F.col("line")).rlike(ENDS_OPEN)
     df = lines.select(
-        *keys, "line_no", "line", "last_line_no",
+        *keys, "line_no", "line",
+        F.floor(F.col("line_no") / bucket_width).alias("bucket"),
         (body & (from_start == from_quote)).alias("is_const"),
         from_start.alias("const_value"),
-        (body & from_start & ~from_quote).alias("is_neg"),
+        (body & from_start & ~from_quote).cast("int").alias("is_neg"),
     )
-    order = [F.col("line_no")]
-    bucket = F.floor(F.col("line_no") / bucket_width)
-    df = running(
-        df, keys, order, bucket,
-        carry={"header_line": F.when(F.col("line_no") == 1, F.col("line"))},
-        sums={"negs": F.col("is_neg").cast("int")},
+    w = Window.partitionBy(*keys, "bucket").orderBy("line_no")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    df = df.withColumn("negs", F.sum("is_neg").over(upto))
+    df = df.withColumn(
+        "last_const",
+        F.last(F.when(F.col("is_const"), F.struct(F.col("const_value").alias("v"), F.col("negs").alias("n"))), True).over(upto),
+    )
+    after_const = F.col("last_const.v") != _odd(F.col("negs") - F.col("last_const.n"))
+    # State after each line (True: inside an open quote) if the bucket began
+    # at a record start (0) or inside a quote (1).
+    df = df.withColumn("out0", F.coalesce(after_const, _odd(F.col("negs"))))
+    df = df.withColumn("out1", F.coalesce(after_const, ~_odd(F.col("negs"))))
+    df = df.select(
+        "*",
+        F.sum((body & ~F.col("out0")).cast("int")).over(upto).alias("ends0"),
+        F.sum((body & ~F.col("out1")).cast("int")).over(upto).alias("ends1"),
+        F.lag("out0").over(w).alias("prev0"),
+        F.lag("out1").over(w).alias("prev1"),
+    )
+
+    per_bucket = df.groupBy(*keys, "bucket").agg(
+        F.max_by("out0", "line_no").alias("end0"),
+        F.max_by("out1", "line_no").alias("end1"),
+        F.max("ends0").alias("e0"),
+        F.max("ends1").alias("e1"),
+        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header_line"),
+        F.max("line_no").alias("bucket_last_line"),
+    )
+    wb = Window.partitionBy(*keys).orderBy("bucket")
+    before = wb.rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
+    is_neg_b = (F.col("end0") & ~F.col("end1")).cast("int")
+    is_const_b = F.col("end0") == F.col("end1")
+    pb = per_bucket.withColumn("negs_b", F.sum(is_neg_b).over(wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    pb = pb.withColumn(
+        "last_const_b",
+        F.last(F.when(is_const_b, F.struct(F.col("end0").alias("v"), F.col("negs_b").alias("n"))), True).over(before),
+    )
+    negs_before = F.col("negs_b") - is_neg_b
+    start_state = F.coalesce(
+        F.col("last_const_b.v") != _odd(negs_before - F.col("last_const_b.n")), _odd(negs_before)
+    )
+    pb = pb.withColumn("s_in", start_state)
+    pb = pb.select(
+        *keys, "bucket", "s_in",
+        F.coalesce(F.sum(F.when(F.col("s_in"), F.col("e1")).otherwise(F.col("e0"))).over(before), F.lit(0)).alias("ends_before"),
+        F.max("header_line").over(whole).alias("header_line"),
+        F.max("bucket_last_line").over(whole).alias("last_line_no"),
+    )
+
+    lined = df.join(pb, keys + ["bucket"])
+    s_in = F.col("s_in")
+    start = F.when(F.col("prev0").isNull(), s_in).otherwise(F.when(s_in, F.col("prev1")).otherwise(F.col("prev0")))
+    end = body & ~F.when(s_in, F.col("out1")).otherwise(F.col("out0"))
+    ended = F.col("ends_before") + F.when(s_in, F.col("ends1")).otherwise(F.col("ends0"))
+    lined = lined.where(body).select(
+        *keys, "line_no", "line", "header_line", "last_line_no",
+        (ended - end.cast("int") + 1).cast("bigint").alias("record_number"),
+        (~start & end).alias("single"),
     )
-    df = running(
-        df, keys, order, bucket,
-        carry={"last_const": F.when(F.col("is_const"), F.struct(F.col("const_value").alias("v"), F.col("negs").alias("n")))},
+    trailing_blank = (F.col("line") == "") & (F.col("line_no") == F.col("last_line_no"))
+    singles = lined.where(F.col("single") & ~trailing_blank).select(
+        *keys, "record_number", "header_line", F.col("line").alias("text")
     )
-    base = F.coalesce(F.col("last_const.v"), F.lit(False))
-    negs_since = F.col("negs") - F.coalesce(F.col("last_const.n"), F.lit(0))
-    ends_open = base != ((negs_since % 2) == 1)
-    df = df.where(body).withColumn("ends_record", ~ends_open)
-    df = running(df, keys, order, bucket, sums={"records_ended": F.col("ends_record").cast("int")})
-    record_number = F.col("records_ended") - F.col("ends_record").cast("int") + 1
-    grouped = df.groupBy(*keys, record_number.alias("record_number")).agg(
+    multi = lined.where(~F.col("single")).groupBy(*keys, "record_number").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"),
         F.first("header_line").alias("header_line"),
-        F.max("line_no").alias("end_line"),
-        F.first("last_line_no").alias("last_line_no"),
+    ).select(
+        *keys, "record_number", "header_line",
+        F.array_join(F.transform(F.col("parts"), lambda p: p["line"]), "\n").alias("text"),
     )
-    text = F.array_join(F.transform(F.col("parts"), lambda p: p["line"]), "\n")
-    trailing_blank = (text == "") & (F.col("end_line") == F.col("last_line_no"))
-    return grouped.where(~trailing_blank).select(
-        *keys,
-        F.col("record_number").cast("bigint").alias("record_number"),
+    return singles.unionByName(multi).select(
+        *keys, "record_number",
         split_cells(F.col("header_line")).alias("header"),
-        split_cells(text).alias("cells"),
+        split_cells(F.col("text")).alias("cells"),
     )
 
 
@@ -120,7 +175,7 @@ def record_json(header: Column, cells: Column) -> Column:
 
     def value_of(name: Column) -> Column:
         last_pos = n - F.array_position(F.reverse(header), name) + 1
-        return F.coalesce(F.element_at(cells, last_pos.cast("int")), F.lit(""))
+        return F.coalesce(F.try_element_at(cells, last_pos.cast("int")), F.lit(""))
 
     pairs = F.transform(names, lambda k: F.concat(X.json_string(k), F.lit(": "), X.json_string(value_of(k))))
     return F.concat(F.lit("{"), F.array_join(pairs, ", "), F.lit("}"))

@@ -51,13 +51,15 @@ def running(
     for name in sums:
         local = local.withColumn(f"__ls_{name}", F.sum(f"__s_{name}").over(inside))
 
+    # The bucket summaries come from the windowed rows themselves, which are
+    # already partitioned by (keys, bucket): no second shuffle of the input.
     aggs = []
     for name in carry:
-        c = F.col(f"__c_{name}")
+        c = F.col(f"__lc_{name}")
         aggs.append(F.max_by(c, F.when(c.isNotNull(), order_key)).alias(f"__bc_{name}"))
     for name in sums:
-        aggs.append(F.sum(f"__s_{name}").alias(f"__bs_{name}"))
-    summary = base.groupBy(*keys, b).agg(*aggs)
+        aggs.append(F.max_by(F.col(f"__ls_{name}"), order_key).alias(f"__bs_{name}"))
+    summary = local.groupBy(*keys, b).agg(*aggs)
 
     before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     prev_cols = [F.col(k) for k in keys] + [F.col(b)]

@@ -133,8 +133,7 @@ def flat_scan(lines: DataFrame, rules: list[R.Rule], use_regex: bool, spark: Spa
 def csv_version_records(lines: DataFrame) -> DataFrame:
     """CSV records of file versions given as lines with rule columns."""
     keys = ["logscan_id", "system_type", "file_path", "modified_at"]
-    last = lines.groupBy(*keys).agg(F.max("line_no").alias("last_line_no"))
-    return C.csv_records(lines.join(last, keys), keys)
+    return C.csv_records(lines, keys)
 
 
 def csv_scan(lines: DataFrame) -> DataFrame:
@@ -159,9 +158,9 @@ def time_range(df: DataFrame, start: dt.datetime | None = None, end: dt.datetime
     cond = ts.isNull()
     inside = F.lit(True)
     if start is not None:
-        inside = inside & (ts >= F.lit(start).cast("timestamp_ntz"))
+        inside = inside & (ts >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))
     if end is not None:
-        inside = inside & (ts <= F.lit(end).cast("timestamp_ntz"))
+        inside = inside & (ts <= F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz"))
     return df.where(cond | inside)
 
 
