@@ -31,6 +31,19 @@ ERROR_PATTERNS = [
     r"\bsegmentation fault\b",
 ]
 
+# For each error pattern above, in the same order, plain fragments of which
+# every match contains at least one: a line holding none of them cannot match
+# that pattern, so its regular expression is not run.
+ERROR_HINTS = [
+    ["error", "fatal", "fail", "exception", "traceback", "rollback", "abort", "terminated"],
+    ["exit code"],
+    ["failed"],
+    ["nullpointerexception"],
+    ["unhandled"],
+    ["refused", "timed out"],
+    ["segmentation fault"],
+]
+
 # ... and none of these benign summary patterns does.
 BENIGN_PATTERNS = [
     r"\bdone\..*?(pass|warn|error|skip|no-op|total)\s*=",

@@ -41,9 +41,11 @@ def json_route(system_type: Column) -> Column:
 
 def is_error_text(lower_line: Column) -> Column:
     """Error line: an error pattern matches and no benign pattern does."""
+    error = F.lit(False)
+    for pattern, hints in zip(P.ERROR_PATTERNS, P.ERROR_HINTS):
+        error = error | (X.contains_any(lower_line, hints) & X.matches(lower_line, pattern))
     benign = X.matches(lower_line, P.any_of(P.BENIGN_PATTERNS))
-    error = X.matches(lower_line, P.any_of(P.ERROR_PATTERNS))
-    return ~benign & error
+    return error & ~benign
 
 
 def error_message_text(line: Column) -> Column:
@@ -101,7 +103,7 @@ def load_counts(line: Column, lower_line: Column) -> Column:
     affected, applied, rejected; NULL with fewer than four."""
     nums = F.regexp_extract_all(line, F.lit(X.rx(P.COUNT)), 1)
     value = F.struct(*[F.get(nums, i).try_cast("bigint").alias(n) for i, n in enumerate(COUNT_FIELDS)])
-    return F.when(lower_line.contains("output rows") & (F.size(nums) >= 4), value)
+    return F.when(lower_line.contains("output rows"), F.when(F.size(nums) >= 4, value))
 
 
 def annotate(scan_results: DataFrame) -> DataFrame:

@@ -19,6 +19,10 @@ TABLES = [
 
 RUN_ID = "run_id"
 
+# Tables with one row per log line: the ones worth spreading over all cores
+# when their files give fewer input splits than there are cores.
+LINE_TABLES = {"scan_results", "log_lines"}
+
 # Column types of every table, used when a table does not exist yet.
 SCHEMAS = {
     "scan_results": "logscan_id string, file_name string, line_number bigint, line_timestamp timestamp_ntz, "
@@ -50,6 +54,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has cores.
+
+    Large tables already arrive in many file splits and are returned as they
+    are; a table stored in a few unsplittable row groups would otherwise be
+    processed by a few tasks, so it is redistributed round-robin.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` under ``root``; empty with its schema when absent."""
     path = table_path(root, name)
@@ -58,7 +73,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     df = spark.read.parquet(path)
     if RUN_ID in df.columns:
         df = df.drop(RUN_ID)
-    return df
+    return spread(df) if name in LINE_TABLES else df
 
 
 class Tables:
