@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,16 +27,24 @@ def checkpoint_folder(spark: SparkSession) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its
-    lineage, so later writes to the tables it read cannot change it and a
-    lost executor does not force a recomputation from the sources."""
+    """Compute ``df`` once and cut its lineage.
+
+    With a shared checkpoint folder configured (``spark.checkpoint.dir``) the
+    rows are written there, so later writes to the tables ``df`` read cannot
+    change it and a lost executor does not force recomputation from the
+    sources. Without one, the rows are persisted to executor memory and disk
+    instead (the lineage then stays, and is replayed if blocks are lost).
+    """
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+        if folder:
+            spark.sparkContext.setCheckpointDir(folder)
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
 
 
 class TableStore:
@@ -45,8 +54,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+    def read(self, name: str, schema=None) -> DataFrame:
+        return read_table(self.spark, self.root, name, schema)
 
     def append(self, name: str, df: DataFrame, run_id: str | None = None) -> str:
         """Publish ``df`` as one partition of table ``name``; returns its id."""

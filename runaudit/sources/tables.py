@@ -47,6 +47,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    if path.startswith("file:"):
+        return os.path.exists("/" + path[len("file:"):].lstrip("/"))
     if "://" not in path:
         return os.path.exists(path)
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -65,11 +67,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The table ``name`` under ``root``; empty with its schema when absent."""
+def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
+    """The table ``name`` under ``root``; empty with its schema (``schema``
+    or the known one) when absent."""
     path = table_path(root, name)
     if not _exists(spark, path):
-        return spark.createDataFrame([], SCHEMAS[name])
+        return spark.createDataFrame([], schema or SCHEMAS[name])
     df = spark.read.parquet(path)
     if RUN_ID in df.columns:
         df = df.drop(RUN_ID)
