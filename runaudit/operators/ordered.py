@@ -38,42 +38,30 @@ def running(
     sums = sums or {}
     b = "__bucket"
     order_key = F.struct(*order)
-    base = df.withColumn(b, bucket)
-    for name, expr in carry.items():
-        base = base.withColumn(f"__c_{name}", expr)
-    for name, expr in sums.items():
-        base = base.withColumn(f"__s_{name}", F.coalesce(expr, F.lit(0)))
-
     inside = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = base
-    for name in carry:
-        local = local.withColumn(f"__lc_{name}", F.last(f"__c_{name}", ignorenulls=True).over(inside))
-    for name in sums:
-        local = local.withColumn(f"__ls_{name}", F.sum(f"__s_{name}").over(inside))
+    base = df.select("*", bucket.alias(b), order_key.alias("__order"))
+    local = base.select(
+        "*",
+        *[F.last(expr, ignorenulls=True).over(inside).alias(f"__lc_{name}") for name, expr in carry.items()],
+        *[F.sum(F.coalesce(expr, F.lit(0))).over(inside).alias(f"__ls_{name}") for name, expr in sums.items()],
+    )
 
     # The bucket summaries come from the windowed rows themselves, which are
     # already partitioned by (keys, bucket): no second shuffle of the input.
-    aggs = []
-    for name in carry:
-        c = F.col(f"__lc_{name}")
-        aggs.append(F.max_by(c, F.when(c.isNotNull(), order_key)).alias(f"__bc_{name}"))
-    for name in sums:
-        aggs.append(F.max_by(F.col(f"__ls_{name}"), order_key).alias(f"__bs_{name}"))
-    summary = local.groupBy(*keys, b).agg(*aggs)
-
+    summary = local.groupBy(*keys, b).agg(
+        *[F.max_by(F.col(f"__lc_{n}"), F.when(F.col(f"__lc_{n}").isNotNull(), F.col("__order"))).alias(f"__bc_{n}")
+          for n in carry],
+        *[F.max_by(F.col(f"__ls_{n}"), F.col("__order")).alias(f"__bs_{n}") for n in sums],
+    )
     before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    prev_cols = [F.col(k) for k in keys] + [F.col(b)]
-    for name in carry:
-        prev_cols.append(F.last(f"__bc_{name}", ignorenulls=True).over(before).alias(f"__pc_{name}"))
-    for name in sums:
-        prev_cols.append(F.coalesce(F.sum(f"__bs_{name}").over(before), F.lit(0)).alias(f"__ps_{name}"))
-    previous = summary.select(*prev_cols)
-
-    out = local.join(previous, keys + [b], "left")
-    for name in carry:
-        out = out.withColumn(name, F.coalesce(F.col(f"__lc_{name}"), F.col(f"__pc_{name}")))
-    for name in sums:
-        out = out.withColumn(name, F.col(f"__ls_{name}") + F.coalesce(F.col(f"__ps_{name}"), F.lit(0)))
-    drop = [b] + [c for c in out.columns if c.startswith("__c_") or c.startswith("__s_") or c.startswith("__lc_")
-                  or c.startswith("__ls_") or c.startswith("__pc_") or c.startswith("__ps_")]
-    return out.drop(*drop)
+    previous = summary.select(
+        *keys, b,
+        *[F.last(f"__bc_{n}", ignorenulls=True).over(before).alias(f"__pc_{n}") for n in carry],
+        *[F.coalesce(F.sum(f"__bs_{n}").over(before), F.lit(0)).alias(f"__ps_{n}") for n in sums],
+    )
+    joined = local.join(previous, keys + [b], "left")
+    return joined.select(
+        *df.columns,
+        *[F.coalesce(F.col(f"__lc_{n}"), F.col(f"__pc_{n}")).alias(n) for n in carry],
+        *[(F.col(f"__ls_{n}") + F.coalesce(F.col(f"__ps_{n}"), F.lit(0))).alias(n) for n in sums],
+    )

@@ -24,6 +24,7 @@ from runaudit.operators import rules as R
 from runaudit.operators import scan as S
 from runaudit.operators import session_parts as SP
 from runaudit.operators.csv_records import is_well_formed, record_json, record_timestamp
+from runaudit.plans.store import materialize
 from runaudit.sources.tables import Tables
 
 # The window used by the time-range filter when none is given.
@@ -185,9 +186,12 @@ def file_integrity_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_and_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Audit rows of exactly the sessions one default scan run would store."""
+    """Audit rows of exactly the sessions one default scan run would store.
+
+    The scan rows are computed once and kept, since the audit reads them in
+    several branches."""
     rows = scan_logs(spark, root).withColumn("scan_timestamp", F.current_timestamp())
-    return A.audit_sessions(rows.drop("file_modified_at"))
+    return A.audit_sessions(materialize(rows.drop("file_modified_at")))
 
 
 # --- audit pieces -----------------------------------------------------------
