@@ -19,7 +19,7 @@ from runaudit.operators import incremental as INC
 from runaudit.operators import scan as S
 from runaudit.operators.audit import audit_sessions
 from runaudit.plans.store import TableStore, materialize
-from runaudit.sources.tables import SCHEMAS
+from runaudit.sources import files as FS
 
 
 def _now(now: dt.datetime | None) -> dt.datetime:
@@ -118,5 +118,22 @@ def scan_and_audit(spark: SparkSession, root: str, now: dt.datetime | None = Non
     return audit
 
 
-def empty(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[name])
+def snapshot_folders(
+    spark: SparkSession, root: str, folders: list[str] | None = None, now: dt.datetime | None = None
+) -> DataFrame:
+    """List the rule folders (or ``folders``) and record every file version
+    not yet listed in ``log_files``, with its lines in ``log_lines``, so the
+    next scan sees it. Returns the new versions."""
+    store = TableStore(spark, root)
+    now = _now(now)
+    if folders is None:
+        folders = [r["log_file_path"] for r in store.read("scan_rules").select("log_file_path").distinct().collect()]
+    listed = FS.list_log_files(spark, folders)
+    new = materialize(listed.join(store.read("log_files").select("file_path", "modified_at"),
+                                  ["file_path", "modified_at"], "left_anti"))
+    lines = materialize(FS.read_lines(spark, new).join(new.select("file_path", "modified_at"),
+                                                       ["file_path", "modified_at"], "left_semi"))
+    run = _run_id("snapshot", now.isoformat())
+    store.append("log_lines", lines, run)
+    store.append("log_files", new, run)
+    return new
