@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runaudit.functions import patterns as P
 from runaudit.functions import text as X
 from runaudit.operators import line_features as LF
 from runaudit.operators.ordered import BUCKET_WIDTH, running
+from runaudit.sources.tables import spread
 
 COUNTS_TYPE = "struct<output:bigint,affected:bigint,applied:bigint,rejected:bigint>"
 DETAIL_TYPE = f"map<string,{COUNTS_TYPE}>"
@@ -74,17 +76,35 @@ def session_facts(annotated: DataFrame) -> DataFrame:
     ).drop("head")
 
 
-def filled_load_lines(annotated: DataFrame, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
-    """Lines that set a section or table or carry counts, with the section
-    and table in force at each (carried forward in line order)."""
-    relevant = annotated.where(
-        F.col("section_set").isNotNull() | F.col("table_set").isNotNull() | F.col("counts").isNotNull()
+# Plain phrases one of which every line that sets a load section or table, or
+# reports load counts, contains (on the lower-cased line).
+LOAD_HINTS = [P.SOURCE_SECTION, P.TARGET_SECTION, "table:", "output rows"]
+
+
+def load_lines(scan_results: DataFrame) -> DataFrame:
+    """The few stored lines that matter for load counts: those setting a
+    section or table or carrying counts. A cheap substring filter runs first,
+    so only these lines are shuffled."""
+    text = X.audit_text(F.col("matching_line"))
+    lower = F.lower(text)
+    hinted = scan_results.where(X.contains_any(lower, LOAD_HINTS))
+    t, lo = text, lower
+    return hinted.select(
+        *LF.LINE_ORDER,
+        "logscan_id",
+        LF.section_setting(lo).alias("section_set"),
+        LF.table_setting(t, lo).alias("table_set"),
+        LF.load_counts(t, lo).alias("counts"),
     )
-    order = [F.col(c) for c in LF.LINE_ORDER]
+
+
+def filled_load_lines(scan_results: DataFrame, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+    """Load lines with the section and table in force at each (carried
+    forward in line order, bucket by bucket)."""
     return running(
-        relevant,
+        load_lines(scan_results),
         keys=["logscan_id"],
-        order=order,
+        order=[F.col(c) for c in LF.LINE_ORDER],
         bucket=F.floor(F.col("line_number") / bucket_width),
         carry={"section": F.col("section_set"), "table_name": F.col("table_set")},
     )
@@ -98,36 +118,30 @@ def counting_lines(filled: DataFrame) -> DataFrame:
     )
 
 
-def load_totals(counting: DataFrame) -> DataFrame:
-    """Per session: source output and rejected, target applied and rejected."""
+def session_loads(scan_results: DataFrame, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+    """Per session with counting lines: source output and rejected and target
+    applied and rejected totals (repeats add again), and per section each
+    table's last reported counts."""
+    counting = counting_lines(filled_load_lines(scan_results, bucket_width))
+    per_table = counting.groupBy("logscan_id", "section", "table_name").agg(
+        F.sum("counts.output").alias("output"),
+        F.sum("counts.applied").alias("applied"),
+        F.sum("counts.rejected").alias("rejected"),
+        F.max_by("counts", LF.line_order()).alias("counts"),
+    )
     src = F.col("section") == "SOURCE"
     tgt = F.col("section") == "TARGET"
-    return counting.groupBy("logscan_id").agg(
-        F.sum(F.when(src, F.col("counts.output"))).alias("source_success_rowcnt"),
-        F.sum(F.when(src, F.col("counts.rejected"))).alias("source_error_rowcnt"),
-        F.sum(F.when(tgt, F.col("counts.applied"))).alias("target_success_rowcnt"),
-        F.sum(F.when(tgt, F.col("counts.rejected"))).alias("target_error_rowcnt"),
-    )
-
-
-def load_detail(counting: DataFrame) -> DataFrame:
-    """Per session and section, each table's last reported counts."""
-    last = counting.groupBy("logscan_id", "section", "table_name").agg(
-        F.max_by("counts", LF.line_order()).alias("counts")
-    )
     entry = F.struct(F.col("table_name"), F.col("counts"))
-    return last.groupBy("logscan_id").agg(
-        F.map_from_entries(F.collect_list(F.when(F.col("section") == "SOURCE", entry))).alias("source_row_detail"),
-        F.map_from_entries(F.collect_list(F.when(F.col("section") == "TARGET", entry))).alias("target_row_detail"),
+    return per_table.groupBy("logscan_id").agg(
+        F.sum(F.when(src, F.col("output"))).alias("source_success_rowcnt"),
+        F.sum(F.when(src, F.col("rejected"))).alias("source_error_rowcnt"),
+        F.sum(F.when(tgt, F.col("applied"))).alias("target_success_rowcnt"),
+        F.sum(F.when(tgt, F.col("rejected"))).alias("target_error_rowcnt"),
+        F.map_from_entries(F.collect_list(F.when(src, entry))).alias("source_row_detail"),
+        F.map_from_entries(F.collect_list(F.when(tgt, entry))).alias("target_row_detail"),
     )
 
 
-def session_loads(annotated: DataFrame) -> DataFrame:
-    """Per session with counting lines: totals and per-table detail."""
-    counting = counting_lines(filled_load_lines(annotated))
-    return load_totals(counting).join(load_detail(counting), "logscan_id", "full")
-
-
 def run_status_code(has_failure: Column, has_success: Column, has_error: Column) -> Column:
     """Failure marker: 3; else success marker: 1; else error: 3; else 1."""
     return (
@@ -187,8 +201,7 @@ def audit_from_facts(facts: DataFrame, loads: DataFrame) -> DataFrame:
 def audit_sessions(scan_results: DataFrame) -> DataFrame:
     """One audit row per session with content: task, user, run id, timing,
     lineage, load counts, warnings, errors and final status."""
-    annotated = LF.annotate(scan_results)
-    return audit_from_facts(session_facts(annotated), session_loads(annotated))
+    return audit_from_facts(session_facts(LF.annotate(spread(scan_results))), session_loads(scan_results))
 
 
 def audit_export(audit: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from runaudit.functions import patterns as P
 from runaudit.functions import text as X
 from runaudit.operators import csv_records as C
 from runaudit.operators import rules as R
+from runaudit.sources.tables import spread
 
 SCAN_COLUMNS = ["logscan_id", "file_name", "file_modified_at", "line_number", "line_timestamp", "matching_line", "system_type"]
 VERSION_KEY = ["file_path", "modified_at"]
@@ -174,7 +175,7 @@ def scan_versions(
     spark: SparkSession | None = None,
 ) -> DataFrame:
     """Kept lines of the given versions (manifest rows with route and id)."""
-    lines = version_lines(versions, log_lines)
+    lines = spread(version_lines(versions, log_lines))
     flat = flat_scan(lines.where(~F.col("is_csv")), rules, use_regex, spark)
     csv = csv_scan(lines.where(F.col("is_csv")))
     return time_range(flat.unionByName(csv), start, end)

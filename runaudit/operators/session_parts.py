@@ -16,6 +16,7 @@ from runaudit.functions import text as X
 from runaudit.operators import audit as A
 from runaudit.operators import line_features as LF
 from runaudit.operators.ordered import BUCKET_WIDTH, running
+from runaudit.sources.tables import spread
 
 ROW_KEY = ["logscan_id", "line_number", "scan_timestamp"]
 
@@ -28,7 +29,7 @@ def session_routes(annotated: DataFrame) -> DataFrame:
 
 def routed_lines(scan_results: DataFrame) -> DataFrame:
     """Annotated lines with their session's reading (``json_route``)."""
-    annotated = LF.annotate(scan_results)
+    annotated = LF.annotate(spread(scan_results))
     routes = session_routes(annotated).select("logscan_id", F.col("json_route").alias("session_json_route"))
     return annotated.join(routes, "logscan_id")
 
@@ -112,7 +113,7 @@ def multi_format_timestamp(scan_results: DataFrame) -> DataFrame:
 
 
 def _facts(scan_results: DataFrame) -> DataFrame:
-    return A.session_facts(LF.annotate(scan_results))
+    return A.session_facts(LF.annotate(spread(scan_results)))
 
 
 def group_sessions(scan_results: DataFrame) -> DataFrame:
@@ -185,10 +186,8 @@ def table_fill(scan_results: DataFrame, bucket_width: int = BUCKET_WIDTH) -> Dat
 
 def _session_loads(scan_results: DataFrame) -> DataFrame:
     """Per session (every session): load totals and detail, text route only."""
-    annotated = LF.annotate(scan_results)
-    routes = session_routes(annotated).select("logscan_id", "json_route")
-    loads = A.session_loads(annotated)
-    return routes.join(loads, "logscan_id", "left")
+    routes = session_routes(LF.annotate(scan_results)).select("logscan_id", "json_route")
+    return routes.join(A.session_loads(scan_results), "logscan_id", "left")
 
 
 def row_totals(scan_results: DataFrame) -> DataFrame:

@@ -19,9 +19,6 @@ TABLES = [
 
 RUN_ID = "run_id"
 
-# Tables with one row per log line: the ones worth spreading over all cores
-# when their files give fewer input splits than there are cores.
-LINE_TABLES = {"scan_results", "log_lines"}
 
 # Column types of every table, used when a table does not exist yet.
 SCHEMAS = {
@@ -76,7 +73,7 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
     df = spark.read.parquet(path)
     if RUN_ID in df.columns:
         df = df.drop(RUN_ID)
-    return spread(df) if name in LINE_TABLES else df
+    return df
 
 
 class Tables:
