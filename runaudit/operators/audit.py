@@ -16,7 +16,6 @@ from runaudit.functions import patterns as P
 from runaudit.functions import text as X
 from runaudit.operators import line_features as LF
 from runaudit.operators.ordered import BUCKET_WIDTH, running
-from runaudit.sources.tables import spread
 
 COUNTS_TYPE = "struct<output:bigint,affected:bigint,applied:bigint,rejected:bigint>"
 DETAIL_TYPE = f"map<string,{COUNTS_TYPE}>"
@@ -201,7 +200,7 @@ def audit_from_facts(facts: DataFrame, loads: DataFrame) -> DataFrame:
 def audit_sessions(scan_results: DataFrame) -> DataFrame:
     """One audit row per session with content: task, user, run id, timing,
     lineage, load counts, warnings, errors and final status."""
-    return audit_from_facts(session_facts(LF.annotate(spread(scan_results))), session_loads(scan_results))
+    return audit_from_facts(session_facts(LF.annotate(scan_results)), session_loads(scan_results))
 
 
 def audit_export(audit: DataFrame) -> DataFrame:

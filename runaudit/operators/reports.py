@@ -169,3 +169,26 @@ def hourly_error_rate(scan_results: DataFrame) -> DataFrame:
         F.sum("lines").cast("bigint").alias("lines"), F.sum(errors).cast("bigint").alias("errors")
     )
     return out.withColumn("error_rate", F.col("errors") / F.col("lines"))
+
+
+def table_load_history(audit: DataFrame) -> DataFrame:
+    """Per target table: how many loads wrote it, the rows they applied and
+    rejected (each load's last reported counts for the table), and the end of
+    its latest load."""
+    loads = audit.select("logscan_id", "session_end_ts", F.explode("target_row_detail").alias("table_name", "counts"))
+    return loads.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("loads"),
+        F.sum("counts.applied").cast("bigint").alias("rows_applied"),
+        F.sum("counts.rejected").cast("bigint").alias("rows_rejected"),
+        F.max("session_end_ts").alias("last_load_end"),
+    )
+
+
+def source_freshness(audit: DataFrame) -> DataFrame:
+    """Per source data set: how many sessions read it and when the latest of
+    them ended, to spot inputs that stopped arriving."""
+    reads = audit.select("logscan_id", "session_end_ts", F.explode("source_name").alias("source"))
+    return reads.groupBy("source").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.max("session_end_ts").alias("last_read_end"),
+    )

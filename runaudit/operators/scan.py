@@ -23,7 +23,6 @@ from runaudit.functions import patterns as P
 from runaudit.functions import text as X
 from runaudit.operators import csv_records as C
 from runaudit.operators import rules as R
-from runaudit.sources.tables import spread
 
 SCAN_COLUMNS = ["logscan_id", "file_name", "file_modified_at", "line_number", "line_timestamp", "matching_line", "system_type"]
 VERSION_KEY = ["file_path", "modified_at"]
@@ -54,11 +53,16 @@ def current_versions(log_files: DataFrame) -> DataFrame:
     return latest.select("file_path", F.col("v.modified_at").alias("modified_at"), F.col("v.size_bytes").alias("size_bytes"))
 
 
-def file_manifest(scan_rules: DataFrame, log_files: DataFrame, every_version: bool = False) -> DataFrame:
+def file_manifest(
+    scan_rules: DataFrame, log_files: DataFrame, every_version: bool = False, log_extensions_only: bool = True
+) -> DataFrame:
     """Files each rule considers: directly inside its folder, with a log
-    extension; current versions only unless ``every_version``."""
-    files = log_files.dropDuplicates(["file_path", "modified_at", "size_bytes"]) if every_version else current_versions(log_files)
-    files = files.where(has_log_extension(F.col("file_path"))).withColumn("folder", parent_folder(F.col("file_path")))
+    extension (unless ``log_extensions_only`` is off); current versions only
+    unless ``every_version``."""
+    files = log_files.dropDuplicates(["file_path", "modified_at"]) if every_version else current_versions(log_files)
+    if log_extensions_only:
+        files = files.where(has_log_extension(F.col("file_path")))
+    files = files.withColumn("folder", parent_folder(F.col("file_path")))
     rules = F.broadcast(scan_rules.select("system_type", "log_file_path").dropDuplicates())
     return files.join(rules, files["folder"] == rules["log_file_path"]).select(
         "system_type", "log_file_path", "file_path", "modified_at", "size_bytes"
@@ -175,7 +179,7 @@ def scan_versions(
     spark: SparkSession | None = None,
 ) -> DataFrame:
     """Kept lines of the given versions (manifest rows with route and id)."""
-    lines = spread(version_lines(versions, log_lines))
+    lines = version_lines(versions, log_lines)
     flat = flat_scan(lines.where(~F.col("is_csv")), rules, use_regex, spark)
     csv = csv_scan(lines.where(F.col("is_csv")))
     return time_range(flat.unionByName(csv), start, end)

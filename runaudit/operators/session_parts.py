@@ -16,7 +16,6 @@ from runaudit.functions import text as X
 from runaudit.operators import audit as A
 from runaudit.operators import line_features as LF
 from runaudit.operators.ordered import BUCKET_WIDTH, running
-from runaudit.sources.tables import spread
 
 ROW_KEY = ["logscan_id", "line_number", "scan_timestamp"]
 
@@ -29,7 +28,7 @@ def session_routes(annotated: DataFrame) -> DataFrame:
 
 def routed_lines(scan_results: DataFrame) -> DataFrame:
     """Annotated lines with their session's reading (``json_route``)."""
-    annotated = LF.annotate(spread(scan_results))
+    annotated = LF.annotate(scan_results)
     routes = session_routes(annotated).select("logscan_id", F.col("json_route").alias("session_json_route"))
     return annotated.join(routes, "logscan_id")
 
@@ -113,7 +112,7 @@ def multi_format_timestamp(scan_results: DataFrame) -> DataFrame:
 
 
 def _facts(scan_results: DataFrame) -> DataFrame:
-    return A.session_facts(LF.annotate(spread(scan_results)))
+    return A.session_facts(LF.annotate(scan_results))
 
 
 def group_sessions(scan_results: DataFrame) -> DataFrame:
@@ -231,3 +230,16 @@ def run_status(scan_results: DataFrame) -> DataFrame:
     flags = session_flags(scan_results)
     code = A.run_status_code(F.col("has_failure"), F.col("has_success"), F.col("has_error"))
     return flags.select("logscan_id", code.alias("run_status_code"), A.run_status_label(code).alias("run_status"))
+
+
+def ordered_lines(scan_results: DataFrame, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+    """Stored rows with their 1-based position in their session's line order
+    (line number, scan time, then text with NULL first), repeats included."""
+    return running(
+        scan_results,
+        keys=["logscan_id"],
+        order=[F.col(c) for c in LF.LINE_ORDER],
+        bucket=F.floor(F.col("line_number") / bucket_width),
+        sums={"position": F.lit(1)},
+    ).select("logscan_id", F.col("position").cast("bigint").alias("position"), "line_number", "scan_timestamp",
+             "matching_line")

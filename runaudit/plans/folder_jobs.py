@@ -62,7 +62,7 @@ def format_route(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_id(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    m = S.file_manifest(t.scan_rules, t.log_files, every_version=True)
+    m = S.file_manifest(t.scan_rules, t.log_files, every_version=True, log_extensions_only=False)
     return m.select(
         "system_type", "file_path", "modified_at",
         S.scan_id(F.col("system_type"), F.col("file_path"), F.col("modified_at"), F.col("size_bytes")).alias("logscan_id"),
@@ -224,6 +224,7 @@ def table_detail(spark, root): return SP.table_detail(_results(spark, root))
 def message_sets(spark, root): return SP.message_sets(_results(spark, root))
 def lineage_sets(spark, root): return SP.lineage_sets(_results(spark, root))
 def run_status(spark, root): return SP.run_status(_results(spark, root))
+def ordered_lines(spark, root): return SP.ordered_lines(_results(spark, root))
 
 
 def audit_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -312,3 +313,5 @@ def approx_distinct_users(spark, root): return AP.approx_distinct_users(_audit(s
 def approx_duration_quantiles(spark, root): return AP.approx_duration_quantiles(_audit(spark, root))
 def approx_top_errors(spark, root): return AP.top_errors(_audit(spark, root))
 def error_clusters(spark, root): return AP.error_clusters(_audit(spark, root))
+def table_load_history(spark, root): return RP.table_load_history(_audit(spark, root))
+def source_freshness(spark, root): return RP.source_freshness(_audit(spark, root))

@@ -196,3 +196,35 @@ def test_estimates_within_bounds(audit):
             assert any(abs(k - target) <= 0.01 * n + 1e-9 for k in ranks), (col, r[col])
     clusters = as_dicts(AP.error_clusters(df))
     assert sum(c["messages"] for c in clusters) == len({m for r in rows for m in (r["error_message"] or [])})
+
+
+def test_table_history_and_freshness(audit):
+    df, rows = audit
+    want = defaultdict(lambda: [0, 0, 0])
+    for r in rows:
+        for table, c in r["target_row_detail"].items():
+            w = want[table]
+            w[0] += 1
+            w[1] += c["applied"]
+            w[2] += c["rejected"]
+    got = {r["table_name"]: [r["loads"], r["rows_applied"], r["rows_rejected"]] for r in as_dicts(RP.table_load_history(df))}
+    assert got == dict(want)
+    fresh = Counter(s for r in rows for s in r["source_name"])
+    assert {r["source"]: r["sessions"] for r in as_dicts(RP.source_freshness(df))} == dict(fresh)
+
+
+def test_ordered_lines_positions(spark, small_dir):
+    from runaudit.operators.session_parts import ordered_lines
+
+    import brute
+
+    lines = read_table(spark, small_dir, "scan_results")
+    got = Counter((r["logscan_id"], r["position"], r["line_number"]) for r in as_dicts(ordered_lines(lines, bucket_width=4)))
+    by = defaultdict(list)
+    for r in as_dicts(lines):
+        by[r["logscan_id"]].append(r)
+    want = Counter()
+    for sid, rs in by.items():
+        for i, r in enumerate(sorted(rs, key=brute.line_key), start=1):
+            want[(sid, i, r["line_number"])] += 1
+    assert got == want
