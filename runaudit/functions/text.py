@@ -141,3 +141,22 @@ def json_string(col: Column) -> Column:
 def json_string_array(col: Column) -> Column:
     """JSON text of an array of strings."""
     return F.to_json(col)
+
+
+_COLUMN_CACHE: dict = {}
+
+
+def cached(key: str, build):
+    """Column expressions built once per Spark context and reused.
+
+    Building a few hundred expressions costs thousands of calls into the JVM;
+    the expressions are unresolved, so the same objects can serve every
+    DataFrame of the context."""
+    from pyspark import SparkContext
+
+    ctx = SparkContext._active_spark_context
+    entry = _COLUMN_CACHE.get(key)
+    if entry is None or entry[0] is not ctx:
+        entry = (ctx, build())
+        _COLUMN_CACHE[key] = entry
+    return entry[1]

@@ -37,12 +37,11 @@ def _sorted_set(values: Column) -> Column:
     return F.array_sort(F.collect_set(values))
 
 
-def session_facts(annotated: DataFrame) -> DataFrame:
-    """One row per session with every fact of both readings (one aggregate)."""
+def _session_aggregates() -> list[Column]:
     order = LF.line_order()
     base_sources = F.transform(F.col("sources"), X.base_name)
     base_targets = F.transform(F.col("targets"), X.base_name)
-    return annotated.groupBy("logscan_id").agg(
+    return [
         F.min_by(F.struct("file_name", "system_type"), order).alias("head"),
         F.count(F.lit(1)).alias("line_count"),
         F.min("line_number").alias("first_line_number"),
@@ -67,7 +66,12 @@ def session_facts(annotated: DataFrame) -> DataFrame:
         _sorted_set(F.col("json_error_message")).alias("json_errors"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set(base_sources)))).alias("text_sources"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set(base_targets)))).alias("text_targets"),
-    ).select(
+    ]
+
+
+def session_facts(annotated: DataFrame) -> DataFrame:
+    """One row per session with every fact of both readings (one aggregate)."""
+    return annotated.groupBy("logscan_id").agg(*X.cached("audit.facts", _session_aggregates)).select(
         "*",
         F.col("head.file_name").alias("file_name"),
         F.col("head.system_type").alias("system_type"),
@@ -152,30 +156,27 @@ def run_status_label(code: Column) -> Column:
     return F.when(code == 3, F.lit("Failed")).otherwise(F.lit("Success"))
 
 
-def audit_from_facts(facts: DataFrame, loads: DataFrame) -> DataFrame:
-    """Pick each session's reading and lay out the audit row."""
+def _audit_layout() -> list[Column]:
     j = F.col("json_route")
     empty_detail = F.create_map().cast(DETAIL_TYPE)
     empty_names = F.array().cast("array<string>")
-    df = facts.where(F.col("has_content")).join(loads, "logscan_id", "left")
 
     def text_only(c: Column, default: Column) -> Column:
         return F.when(j, default).otherwise(F.coalesce(c, default))
 
     has_failure = ~j & F.coalesce(F.col("text_failure"), F.lit(False))
     has_success = ~j & F.coalesce(F.col("text_success"), F.lit(False))
-    has_error = F.when(j, F.col("json_error")).otherwise(F.col("text_error"))
-    has_error = F.coalesce(has_error, F.lit(False))
+    has_error = F.coalesce(F.when(j, F.col("json_error")).otherwise(F.col("text_error")), F.lit(False))
     start = F.when(j, F.least("min_line_ts", "min_json_ts")).otherwise(F.col("min_line_ts"))
     end = F.when(j, F.greatest("max_line_ts", "max_json_ts")).otherwise(F.col("max_line_ts"))
     warnings = F.when(j, F.col("json_warnings")).otherwise(F.col("text_warnings"))
     errors = F.when(j, F.col("json_errors")).otherwise(F.col("text_errors"))
     code = run_status_code(has_failure, has_success, has_error)
     zero = F.lit(0).cast("bigint")
-    return df.select(
-        "logscan_id",
-        "file_name",
-        "system_type",
+    return [
+        F.col("logscan_id"),
+        F.col("file_name"),
+        F.col("system_type"),
         F.when(j, empty_names).otherwise(F.col("text_sources")).alias("source_name"),
         F.when(j, empty_names).otherwise(F.col("text_targets")).alias("target_name"),
         X.null_sentinel(F.when(~j, F.col("text_run_id"))).alias("task_run_id"),
@@ -194,7 +195,13 @@ def audit_from_facts(facts: DataFrame, loads: DataFrame) -> DataFrame:
         F.when(F.size(errors) > 0, errors).alias("error_message"),
         code.alias("run_status_code"),
         run_status_label(code).alias("run_status"),
-    )
+    ]
+
+
+def audit_from_facts(facts: DataFrame, loads: DataFrame) -> DataFrame:
+    """Pick each session's reading and lay out the audit row."""
+    df = facts.where(F.col("has_content")).join(loads, "logscan_id", "left")
+    return df.select(*X.cached("audit.layout", _audit_layout))
 
 
 def audit_sessions(scan_results: DataFrame) -> DataFrame:

@@ -106,17 +106,17 @@ def load_counts(line: Column, lower_line: Column) -> Column:
     return F.when(lower_line.contains("output rows"), F.when(F.size(nums) >= 4, value))
 
 
-def annotate(scan_results: DataFrame) -> DataFrame:
-    """Add the per-line facts of both readings to stored scan lines."""
+def _first_pass() -> list[Column]:
     text = X.audit_text(F.col("matching_line"))
-    df = scan_results.withColumn("text", text).withColumn("lower_text", F.lower(F.col("text")))
-    L, lo = F.col("text"), F.col("lower_text")
+    return [text.alias("text"), F.lower(text).alias("lower_text")]
 
+
+def _second_pass() -> list[Column]:
+    L, lo = F.col("text"), F.col("lower_text")
     run_id, user, task = identity_captures(lo)
     sources, targets = lineage_captures(lo)
     error = is_error_text(lo)
-    df = df.select(
-        "*",
+    return [
         X.contains_any(lo, P.SUCCESS_MARKERS).alias("success_marker"),
         X.contains_any(lo, P.FAILURE_MARKERS).alias("failure_marker"),
         error.alias("is_error"),
@@ -131,15 +131,17 @@ def annotate(scan_results: DataFrame) -> DataFrame:
         table_setting(L, lo).alias("table_set"),
         load_counts(L, lo).alias("counts"),
         F.when(L.startswith("{") & L.endswith("}"), F.from_json(L, JSON_RECORD_SCHEMA, JSON_OPTIONS)).alias("record"),
-    )
+    ]
+
+
+def _third_pass() -> list[Column]:
     rec = F.col("record")
     valid = rec.isNotNull() & rec["_corrupt_record"].isNull()
     level = F.upper(F.coalesce(rec["level"], F.lit("")))
     j_error = valid & X.contains_any(level, P.ERROR_LEVEL_WORDS)
     j_warn = valid & level.contains(P.WARNING_LEVEL_WORD)
     user_id = rec["userId"]
-    return df.select(
-        "*",
+    return [
         valid.alias("json_valid"),
         F.when(valid, F.nullif(rec["serviceName"], F.lit(""))).alias("service_name"),
         F.when(valid & (F.lower(user_id) != "null") & (user_id != ""), user_id).alias("user_id"),
@@ -148,4 +150,11 @@ def annotate(scan_results: DataFrame) -> DataFrame:
         j_warn.alias("json_warning"),
         F.when(j_error, F.coalesce(rec["message"], F.lit("Unknown error"))).alias("json_error_message"),
         F.when(j_warn, F.coalesce(rec["message"], F.lit("warning"))).alias("json_warning_message"),
-    ).drop("record")
+    ]
+
+
+def annotate(scan_results: DataFrame) -> DataFrame:
+    """Add the per-line facts of both readings to stored scan lines."""
+    df = scan_results.select("*", *X.cached("annotate.1", _first_pass))
+    df = df.select("*", *X.cached("annotate.2", _second_pass))
+    return df.select("*", *X.cached("annotate.3", _third_pass)).drop("record")

@@ -71,12 +71,14 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
-    """The table ``name`` under ``root``; empty with its schema (``schema``
-    or the known one) when absent."""
+    """The table ``name`` under ``root``, read with its schema (``schema`` or
+    the known one), so no job runs to infer it; empty when absent."""
     path = table_path(root, name)
     if not _exists(spark, path):
         return spark.createDataFrame([], schema or SCHEMAS[name])
-    df = spark.read.parquet(path)
+    known = schema or SCHEMAS.get(name)
+    reader = spark.read.schema(known) if known is not None else spark.read
+    df = reader.parquet(path)
     if RUN_ID in df.columns:
         df = df.drop(RUN_ID)
     return spread(df) if name in LINE_TABLES else df
