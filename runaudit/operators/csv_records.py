@@ -10,9 +10,8 @@ a quote" to "ends inside a quote". Such a map is a constant, the identity or
 a negation, so the state after any prefix of lines is given by the last
 constant line in it and the number of negating lines since. That is computed
 in buckets of consecutive lines (so a huge CSV file is not one task) and the
-buckets are chained per file. Single-line records need no grouping; the rare
-multi-line ones are grouped per record. Cells are split with regular
-expressions.
+buckets are chained per file. Lines are then grouped per record (a record is
+a few lines) and cells are split with regular expressions.
 """
 
 from __future__ import annotations
@@ -95,8 +94,6 @@ def csv_records(lines: DataFrame, keys: list[str], bucket_width: int = BUCKET_WI
         "*",
         F.sum((body & ~F.col("out0")).cast("int")).over(upto).alias("ends0"),
         F.sum((body & ~F.col("out1")).cast("int")).over(upto).alias("ends1"),
-        F.lag("out0").over(w).alias("prev0"),
-        F.lag("out1").over(w).alias("prev1"),
     )
 
     per_bucket = df.groupBy(*keys, "bucket").agg(
@@ -131,29 +128,24 @@ def csv_records(lines: DataFrame, keys: list[str], bucket_width: int = BUCKET_WI
 
     lined = df.join(pb, keys + ["bucket"])
     s_in = F.col("s_in")
-    start = F.when(F.col("prev0").isNull(), s_in).otherwise(F.when(s_in, F.col("prev1")).otherwise(F.col("prev0")))
     end = body & ~F.when(s_in, F.col("out1")).otherwise(F.col("out0"))
     ended = F.col("ends_before") + F.when(s_in, F.col("ends1")).otherwise(F.col("ends0"))
     lined = lined.where(body).select(
         *keys, "line_no", "line", "header_line", "last_line_no",
         (ended - end.cast("int") + 1).cast("bigint").alias("record_number"),
-        (~start & end).alias("single"),
     )
-    trailing_blank = (F.col("line") == "") & (F.col("line_no") == F.col("last_line_no"))
-    singles = lined.where(F.col("single") & ~trailing_blank).select(
-        *keys, "record_number", "header_line", F.col("line").alias("text")
-    )
-    multi = lined.where(~F.col("single")).groupBy(*keys, "record_number").agg(
+    records = lined.groupBy(*keys, "record_number").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"),
         F.first("header_line").alias("header_line"),
-    ).select(
-        *keys, "record_number", "header_line",
-        F.array_join(F.transform(F.col("parts"), lambda p: p["line"]), "\n").alias("text"),
+        F.max("line_no").alias("end_line"),
+        F.first("last_line_no").alias("last_line_no"),
     )
-    return singles.unionByName(multi).select(
+    text = F.array_join(F.transform(F.col("parts"), lambda p: p["line"]), "\n")
+    trailing_blank = (text == "") & (F.col("end_line") == F.col("last_line_no"))
+    return records.where(~trailing_blank).select(
         *keys, "record_number",
         split_cells(F.col("header_line")).alias("header"),
-        split_cells(F.col("text")).alias("cells"),
+        split_cells(text).alias("cells"),
     )
 
 
