@@ -179,10 +179,19 @@ def scan_versions(
     spark: SparkSession | None = None,
 ) -> DataFrame:
     """Kept lines of the given versions (manifest rows with route and id)."""
+    return time_range(routed_scan(versions, log_lines, rules, use_regex, spark).drop("route"), start, end)
+
+
+def routed_scan(
+    versions: DataFrame, log_lines: DataFrame, rules: list[R.Rule], use_regex: bool = True,
+    spark: SparkSession | None = None,
+) -> DataFrame:
+    """Kept flat lines and kept CSV records in one table, with the ``route``
+    (``flat`` or ``csv``) that produced each row."""
     lines = version_lines(versions, log_lines)
-    flat = flat_scan(lines.where(~F.col("is_csv")), rules, use_regex, spark)
-    csv = csv_scan(lines.where(F.col("is_csv")))
-    return time_range(flat.unionByName(csv), start, end)
+    flat = flat_scan(lines.where(~F.col("is_csv")), rules, use_regex, spark).withColumn("route", F.lit("flat"))
+    csv = csv_scan(lines.where(F.col("is_csv"))).withColumn("route", F.lit("csv"))
+    return flat.unionByName(csv)
 
 
 def selected_versions(

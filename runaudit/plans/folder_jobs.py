@@ -150,6 +150,25 @@ def scan_logs(spark: SparkSession, root: str, skip_ledger: bool = False, use_reg
                        skip_ledger=skip_ledger, use_regex=use_regex)
 
 
+def union_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Kept lines of a default scan from flat and CSV files in one table,
+    with the route that produced each."""
+    t = Tables(spark, root)
+    versions = S.selected_versions(t.scan_rules, t.log_files, t.scan_marks, t.processed_files)
+    return S.routed_scan(versions, t.log_lines, R.collect_rules(t.scan_rules), True, spark)
+
+
+def scan_results_append(spark: SparkSession, root: str) -> DataFrame:
+    """The rows one default scan run appends to ``scan_results``: new scan
+    ids only, stamped with the scan time."""
+    t = Tables(spark, root)
+    new = INC.absent_from(scan_logs(spark, root), t.scan_results.select("logscan_id").distinct())
+    return new.select(
+        "logscan_id", "file_name", "line_number", "line_timestamp", "matching_line",
+        F.current_timestamp().alias("scan_timestamp"), "system_type",
+    )
+
+
 def apply_rules(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return S.apply_rules(spark, t.scan_rules, t.log_files, t.log_lines)
