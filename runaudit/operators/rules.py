@@ -48,7 +48,8 @@ def collect_rules(rules: DataFrame) -> list[Rule]:
 
 def java_pattern(keyword: str, spark: SparkSession | None = None) -> str | None:
     """The keyword as a Java pattern with Python's meaning, or None when it is
-    not a valid regular expression (it then matches only as a substring)."""
+    not a valid regular expression in either dialect (it then matches only as
+    a substring). With a session, the pattern is tried once on Spark."""
     try:
         re.compile(keyword)
     except re.error:
@@ -56,13 +57,17 @@ def java_pattern(keyword: str, spark: SparkSession | None = None) -> str | None:
     pattern = re.sub(r"\(\?P<", "(?<", keyword)
     pattern = re.sub(r"\(\?P=(\w+)\)", r"\\k<\1>", pattern)
     pattern = X.rx(pattern)
-    jvm = getattr(spark, "_jvm", None) if spark is not None else None
-    if jvm is not None:
+    if spark is None:
+        return pattern
+
+    def check() -> str | None:
         try:
-            jvm.java.util.regex.Pattern.compile(pattern)
+            spark.range(1).select(F.lit("").rlike(pattern)).collect()
         except Exception:
             return None
-    return pattern
+        return pattern
+
+    return X.cached("pattern:" + pattern, check)
 
 
 def keyword_hit(line: Column, keyword: str, use_regex: bool, spark: SparkSession | None = None) -> Column:

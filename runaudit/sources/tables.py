@@ -8,8 +8,7 @@ bookkeeping and are dropped on read.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = [
@@ -47,16 +46,6 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if path.startswith("file:"):
-        return os.path.exists("/" + path[len("file:"):].lstrip("/"))
-    if "://" not in path:
-        return os.path.exists(path)
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
-
-
 def spread(df: DataFrame) -> DataFrame:
     """A freshly read table over at least as many partitions as there are cores.
 
@@ -74,11 +63,14 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
     """The table ``name`` under ``root``, read with its schema (``schema`` or
     the known one), so no job runs to infer it; empty when absent."""
     path = table_path(root, name)
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema or SCHEMAS[name])
     known = schema or SCHEMAS.get(name)
     reader = spark.read.schema(known) if known is not None else spark.read
-    df = reader.parquet(path)
+    try:
+        df = reader.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], known)
     if RUN_ID in df.columns:
         df = df.drop(RUN_ID)
     return spread(df) if name in LINE_TABLES else df
