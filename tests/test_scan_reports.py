@@ -1,0 +1,96 @@
+"""Per-rule and per-file scan reports against plain-Python counts."""
+
+from __future__ import annotations
+
+from collections import Counter, defaultdict
+
+import pytest
+
+import brute
+from helpers import as_dicts
+from runaudit.operators import scan as S
+from runaudit.sources.tables import Tables
+
+
+@pytest.fixture(scope="module")
+def tables(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    return t, {n: as_dicts(getattr(t, n)) for n in ["scan_rules", "log_files", "log_lines", "scan_marks"]}
+
+
+def _current(files):
+    latest = {}
+    for f in files:
+        k = f["file_path"]
+        if k not in latest or (f["modified_at"], f["size_bytes"]) > (latest[k]["modified_at"], latest[k]["size_bytes"]):
+            latest[k] = f
+    return latest
+
+
+def _listed(rule, latest):
+    out = []
+    for f in latest.values():
+        folder, _, base = f["file_path"].rpartition("/")
+        if folder == rule["log_file_path"] and base.endswith(brute.EXTENSIONS):
+            out.append(f)
+    return out
+
+
+def test_keyword_hits(spark, tables):
+    t, raw = tables
+    latest = _current(raw["log_files"])
+    lines = defaultdict(list)
+    for ln in raw["log_lines"]:
+        lines[(ln["file_path"], ln["modified_at"])].append(ln["line"])
+    want = {}
+    for rule in raw["scan_rules"]:
+        kws = list(dict.fromkeys(brute.keywords_of(rule["key_words"])))
+        counts = Counter()
+        for f in _listed(rule, latest):
+            path = f["file_path"]
+            if rule["system_type"].upper() in ("CDGC", "EXCEL") or path.lower().endswith(".csv"):
+                continue
+            for text in lines.get((path, f["modified_at"]), []):
+                low = text.lower()
+                if low.startswith("===="):
+                    continue
+                low = low.removeprefix("\ufeff").strip()
+                for kw in kws:
+                    counts[kw] += brute.keyword_keeps(low, kw, True)
+        for kw in kws:
+            want[(rule["system_type"], rule["log_file_path"], kw)] = counts[kw]
+    got = {(r["system_type"], r["log_file_path"], r["keyword"]): r["lines"]
+           for r in as_dicts(S.keyword_hits(spark, t.scan_rules, t.log_files, t.log_lines))}
+    assert got == want
+
+
+def test_apply_rules_and_scan_report(spark, tables):
+    t, raw = tables
+    latest = _current(raw["log_files"])
+    line_count = Counter((ln["file_path"], ln["modified_at"]) for ln in raw["log_lines"])
+    kept = brute.scan(raw["scan_rules"], raw["log_files"], raw["log_lines"], [], [])
+    kept_per = Counter((k[3], k[0]) for k in kept)
+    want = {}
+    for rule in raw["scan_rules"]:
+        listed = _listed(rule, latest)
+        want[(rule["system_type"], rule["log_file_path"])] = (
+            len(listed),
+            sum(1 for f in listed if line_count[(f["file_path"], f["modified_at"])]),
+            sum(line_count[(f["file_path"], f["modified_at"])] for f in listed),
+            sum(kept_per[(rule["system_type"], f["file_path"])] for f in listed),
+        )
+    got = {(r["system_type"], r["log_file_path"]): (r["files_listed"], r["files_read"], r["lines_read"], r["lines_kept"])
+           for r in as_dicts(S.apply_rules(spark, t.scan_rules, t.log_files, t.log_lines))}
+    assert got == want
+
+    marked = brute.scan(raw["scan_rules"], raw["log_files"], raw["log_lines"], raw["scan_marks"], [])
+    marked_per = Counter((k[3], k[0]) for k in marked)
+    report = as_dicts(S.scan_report(spark, t.scan_rules, t.log_files, t.log_lines, t.scan_marks))
+    marks = {}
+    for m in raw["scan_marks"]:
+        marks[m["system_type"]] = max(marks.get(m["system_type"], m["high_water"]), m["high_water"])
+    for r in report:
+        hw = marks.get(r["system_type"])
+        assert r["selected"] == (hw is None or r["modified_at"] > hw)
+        assert r["kept_lines"] == marked_per[(r["system_type"], r["file_path"])]
+        assert r["matched"] == (r["kept_lines"] > 0)
