@@ -127,6 +127,11 @@ def duration_seconds(start: Column, end: Column) -> Column:
     return F.timestamp_diff("SECOND", start, end)
 
 
+def hour_of(ts: Column) -> Column:
+    """A zone-less time cut down to its hour, whatever the session time zone."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def null_sentinel(col: Column) -> Column:
     """NULL for the placeholder values ``""`` and ``NA``, else the value."""
     return F.when(~col.isin(*P.NULL_SENTINELS), col)

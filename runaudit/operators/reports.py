@@ -157,7 +157,7 @@ def hourly_error_rate(scan_results: DataFrame) -> DataFrame:
     (text errors for text sessions, error records for JSON sessions)."""
     annotated = LF.annotate(scan_results)
     timed = annotated.where(F.col("line_timestamp").isNotNull())
-    per_session_hour = timed.groupBy("logscan_id", F.date_trunc("hour", "line_timestamp").alias("hour")).agg(
+    per_session_hour = timed.groupBy("logscan_id", X.hour_of(F.col("line_timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("is_error"), F.lit(1))).alias("text_errors"),
         F.count(F.when(F.col("json_error"), F.lit(1))).alias("json_errors"),
@@ -165,7 +165,7 @@ def hourly_error_rate(scan_results: DataFrame) -> DataFrame:
     routes = session_routes(annotated)
     joined = per_session_hour.join(routes, "logscan_id")
     errors = F.when(F.col("json_route"), F.col("json_errors")).otherwise(F.col("text_errors"))
-    out = joined.groupBy("system_type", F.col("hour").cast("timestamp_ntz").alias("hour")).agg(
+    out = joined.groupBy("system_type", "hour").agg(
         F.sum("lines").cast("bigint").alias("lines"), F.sum(errors).cast("bigint").alias("errors")
     )
     return out.withColumn("error_rate", F.col("errors") / F.col("lines"))

@@ -228,3 +228,19 @@ def test_ordered_lines_positions(spark, small_dir):
         for i, r in enumerate(sorted(rs, key=brute.line_key), start=1):
             want[(sid, i, r["line_number"])] += 1
     assert got == want
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, mid_dir):
+    from runaudit.plans import folder_jobs as FJ
+
+    names = ["hourly_error_rate", "daily_run_summary", "concurrent_runs", "scan_id", "late_scan_lines"]
+    seen = {}
+    try:
+        for tz in ["UTC", "America/New_York"]:
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            for n in names:
+                seen.setdefault(n, []).append(sorted(map(str, getattr(FJ, n)(spark, mid_dir).collect())))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for n in names:
+        assert seen[n][0] == seen[n][1], n
