@@ -157,9 +157,10 @@ def cached(key: str, build):
     Building a few hundred expressions costs thousands of calls into the JVM;
     the expressions are unresolved, so the same objects can serve every
     DataFrame of the context."""
-    from pyspark import SparkContext
+    from pyspark.sql import SparkSession
 
-    ctx = SparkContext._active_spark_context
+    session = SparkSession.getActiveSession()
+    ctx = session.sparkContext if session is not None else None
     entry = _COLUMN_CACHE.get(key)
     if entry is None or entry[0] is not ctx:
         entry = (ctx, build())

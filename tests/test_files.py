@@ -41,6 +41,7 @@ def test_lines_are_numbered_in_file_order(spark, tmp_path):
 
 
 def test_snapshot_then_scan_rescans_a_grown_file(spark, tmp_path):
+    # A made-up log file that grows by one line between two scans.
     import datetime as dt
 
     from runaudit.plans import jobs

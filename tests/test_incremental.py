@@ -78,6 +78,7 @@ def test_refresh_restart_between_data_and_mark_adds_no_duplicates(spark, store,
 
 
 def test_shared_scan_time_batches_are_exact(spark, tmp_path):
+    # Made-up sessions that all share one scan time, plus one blank session.
     now = dt.datetime(2025, 5, 20, 2, 5, tzinfo=UTC)
     rows = [(f"s{i:03d}", f"/logs/{i}.log", 1, None, "error: x", now, "DBT") for i in range(150)]
     rows += [("s999", "/logs/b.log", 1, None, "   ", now, "DBT")]
