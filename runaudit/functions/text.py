@@ -143,10 +143,6 @@ def json_string(col: Column) -> Column:
     return F.substring(text, F.lit(2), F.length(text) - 2)
 
 
-def json_string_array(col: Column) -> Column:
-    """JSON text of an array of strings."""
-    return F.to_json(col)
-
 
 _COLUMN_CACHE: dict = {}
 

@@ -3,7 +3,7 @@ quantiles, the most reported errors, and error templates."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runaudit.functions import text as X
@@ -36,8 +36,8 @@ def top_errors(audit: DataFrame, k: int = 20) -> DataFrame:
     return counts.orderBy(F.col("sessions").desc(), F.col("message")).limit(k)
 
 
-# Variable parts masked before templates are learned, in this order: ids and
-# numbers, quoted text, paths and addresses.
+# Variable parts masked before templates are learned, in this order: ids, hex
+# numbers, quoted text, paths, then any other numbers.
 MASKS = [
     (r"\b[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\b", "<id>"),
     (r"\b0x[0-9a-f]+\b", "<hex>"),
@@ -47,7 +47,8 @@ MASKS = [
 ]
 
 
-def mask_variables(message) -> object:
+def mask_variables(message: Column) -> Column:
+    """A message lower-cased with its variable parts masked and spaces collapsed."""
     out = F.lower(message)
     for pattern, token in MASKS:
         out = F.regexp_replace(out, X.rx(pattern), token)

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runaudit.functions import text as X
 from runaudit.operators import approx as AP
 from runaudit.operators import audit as A
 from runaudit.operators import incremental as INC
@@ -107,10 +108,8 @@ def regex_match(spark: SparkSession, root: str) -> DataFrame:
 
 
 def line_timestamp(spark: SparkSession, root: str) -> DataFrame:
-    from runaudit.functions.text import line_timestamp as ts
-
     lines = normalize_lines(spark, root)
-    return lines.select("file_path", "line_number", ts(F.col("line")).alias("line_timestamp"))
+    return lines.select("file_path", "line_number", X.line_timestamp(F.col("line")).alias("line_timestamp"))
 
 
 def csv_records(spark: SparkSession, root: str) -> DataFrame:
