@@ -55,7 +55,7 @@ def run_scan(
     rows = materialize(new.select(
         "logscan_id", "file_name", "line_number", "line_timestamp", "matching_line",
         F.lit(now).alias("scan_timestamp"), "system_type",
-    ))
+    ).sortWithinPartitions("logscan_id", "line_number"))
     next_marks = materialize(S.next_scan_marks(rules, files, marks))
     ledger_rows = materialize(S.ledger_rows(rules, files, marks, ledger)) if skip_ledger else None
     run = _run_id("scan", now.isoformat())
