@@ -79,10 +79,19 @@ def absent_from(rows: DataFrame, audit_log: DataFrame) -> DataFrame:
     return rows.join(audit_log.select("logscan_id"), "logscan_id", "left_anti")
 
 
-def batch_audit(scan_results: DataFrame, audit_log: DataFrame, batch: DataFrame, small_batch: bool = True) -> DataFrame:
+def batch_audit(
+    scan_results: DataFrame, audit_log: DataFrame, batch: DataFrame, small_batch: bool = True,
+    batch_ids: list[str] | None = None,
+) -> DataFrame:
     """Audit rows of a batch's sessions with content that the audit table
-    lacks, each computed over all of the session's stored rows."""
-    return absent_from(audit_sessions(session_lines(scan_results, batch, small_batch)), audit_log)
+    lacks, each computed over all of the session's stored rows. Given the
+    batch's ids (a bounded list), they filter the stored-line scan directly,
+    so Parquet statistics can skip data."""
+    if batch_ids is not None:
+        lines = scan_results.where(F.col("logscan_id").isin(batch_ids))
+    else:
+        lines = session_lines(scan_results, batch, small_batch)
+    return absent_from(audit_sessions(lines), audit_log)
 
 
 def insert_if_absent(audit_log: DataFrame, new_export: DataFrame) -> DataFrame:

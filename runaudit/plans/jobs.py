@@ -73,7 +73,8 @@ def _refresh(
     results, audit_log = store.read("scan_results"), store.read("audit_log")
     mark = INC.audit_mark(store.read("audit_marks"))
     batch = materialize(INC.oldest_pending(INC.pending_sessions(results, mark), batch_size))
-    added = INC.batch_audit(results, audit_log, batch, small_batch=batch_size is not None)
+    ids = [r["logscan_id"] for r in batch.select("logscan_id").collect()] if batch_size is not None else None
+    added = INC.batch_audit(results, audit_log, batch, small_batch=batch_size is not None, batch_ids=ids)
     if batch.isEmpty():
         return added.withColumn("lastupdated", F.lit(now)).limit(0), False
     added = materialize(added.withColumn("lastupdated", F.lit(now)))
