@@ -1,25 +1,69 @@
 """The corpus pipeline: from raw documents to mixed, encoded training text.
 
 Each stage is a function of (spark, docs, sf_dir) and works on all that the one
-before it kept. ``run`` writes each stage's rows to the shared folder.
+before it kept. ``run`` writes each stage's rows to the shared folder. Columns
+other than those of the documents table pass through untouched.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from runaudit.llm.simhash import near_duplicates
+from runaudit.llm import line_dedup, mixing, pieces, quality, simhash
 from runaudit.llm.storage import keep, read_table
 
 
+def with_text(docs: DataFrame, text, columns: list[str]) -> DataFrame:
+    """``columns`` of the documents (alias d) with another text, and its length where there is one."""
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return docs.select(*(new[c].alias(c) if c in new else F.col(f"d.`{c}`") for c in columns))
+
+
+def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that break a quality rule, or whose perplexity leaves their language's band, go."""
+    good = quality.assess(docs.select(F.struct("*").alias("d"), "text", "lang"), carry=["d"])
+    return good.where("quality.kept").select("d.*")
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Lines that three documents or more share stay only in the last of them."""
+    rows = docs.select(F.struct("*").alias("d"), "doc_id", "text")
+    rows = line_dedup.drop_repeated_lines(rows, line_dedup.indexed(docs))
+    return with_text(rows, F.col("deduped.text"), docs.columns)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates, only the document with the smallest id stays."""
-    found = near_duplicates(docs, shingle=3, radius=2)
+    found = simhash.near_duplicates(docs, shingle=3, radius=2)
     return docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents as often as the mix draws them, shuffled within shards.
+
+    The one document of a source at which its target is met keeps only its first
+    words, joined by spaces.
+    """
+    rows = docs.select(F.struct("*").alias("d"), "doc_id", "text", "source")
+    rows = mixing.mix_sources(rows, carry=["d"]).selectExpr("d", "mix.size size", "explode(mix.draws) draw")
+    rows = rows.repartition("draw.shard", "draw.place").sortWithinPartitions("draw.shard", "draw.place")
+    first = F.expr(f"array_join(slice(regexp_extract_all(d.text, '{mixing.WORD}', 0), 1, cast(draw.words as int)), ' ')")
+    return with_text(rows, F.when(F.expr("draw.words < size"), first).otherwise(F.col("d.text")), docs.columns)
+
+
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Each document's id, source and sampled pieces."""
+    encoded = pieces.encode_documents(docs.select("doc_id", "source", "text"), pieces.model_path())
+    return encoded.select("doc_id", "source", "pieces")
+
+
 STAGES = [
+    ("quality rules", keep_good_documents),
+    ("line dedup", drop_repeated_lines),
     ("simhash near-dedup", drop_near_duplicates),
+    ("source mixing", mix_sources),
+    ("sentencepiece encoding", encode),
 ]
 
 
