@@ -10,14 +10,14 @@ import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructType
 
 from runaudit.llm.storage import read_table
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Words that are sampled at once.
-STEP = 500_000
+STEP = 100_000
 #: The chance of a character that is no piece, next to those of pieces.
 SPELLED = 1e-6
 SEED = 7
@@ -177,20 +177,22 @@ class Sampler:
             if len(low):  # only the ratios of a word's last sums matter
                 for back in range(max(0, d + 1 - self.pieces.longest), d + 1):
                     whole[level[back] + low] *= 1e200
-        # the chances at a position add up to 1, so the sums over all positions serve each of them
-        bounds = np.cumsum(chance)
+        # running sums of the chances at each position, taken apart so that they don't depend on the other words
+        more = np.flatnonzero(count > 1)
+        for n in range(1, self.pieces.longest):
+            more = more[count[more] > n]
+            chance[first[more] + n] += chance[first[more] + n - 1]
 
-        before = level[1]  # positions at a start have no pieces, and add nothing to the sums
         rows, steps, drawn = np.arange(len(words)), [], []
         of, depth = rank[kind], size[kind]
         while len(rows):
             at = level[depth] + of
-            goal = at - before + uniform(key[rows], place[rows], len(steps))
+            goal = uniform(key[rows], place[rows], len(steps))
             edge, last = first[at], first[at] + count[at] - 1
-            on = np.flatnonzero((bounds[edge] <= goal) & (edge < last))
+            on = np.flatnonzero((chance[edge] <= goal) & (edge < last))
             while len(on):
                 edge[on] += 1
-                on = on[(bounds[edge[on]] <= goal[on]) & (edge[on] < last[on])]
+                on = on[(chance[edge[on]] <= goal[on]) & (edge[on] < last[on])]
             steps.append(rows)
             drawn.append(ids[edge])
             depth = depth - length[edge]
@@ -245,34 +247,43 @@ class Sampler:
                 held, words = [], []
 
 
+ENCODED = StructType().add("pieces", ArrayType(IntegerType())).add("lossless", BooleanType())
+
+
 def encoder(spark: SparkSession, path: str):
-    """A column function of (text, key): the sampled pieces of each text, as an array of their numbers.
+    """A column function of (text, key): sampled ``pieces``, and whether they are ``lossless``.
 
     Of all segmentations into pieces, each is drawn with its share of their
     joint probability. The draw follows from ``key`` alone, so that reruns and
-    copies of a row agree. ``Pieces.decode`` gives back every text to the letter,
-    also one with characters that the model lacks. A null text has null pieces;
-    an empty one is a single space.
+    copies of a row agree. ``lossless`` tells that decoding gave back the text to
+    the letter, as it does for every text, also one with characters that the
+    model lacks. A null text has null pieces; an empty one is a single space.
     """
     shared = spark.sparkContext.broadcast(Pieces(path))
 
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        sampler = Sampler(shared.value)
+    @F.pandas_udf(ENCODED)
+    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        pieces = shared.value
         for texts, keys in batches:
-            known = texts.notna().to_numpy()
-            out = np.full(len(texts), None, dtype=object)
-            for i, ids in zip(np.flatnonzero(known), sampler.encode(texts[known].tolist(), keys.to_numpy()[known].view(np.uint64))):
-                out[i] = ids
-            yield pd.Series(out)
+            texts = texts.where(texts.notna(), None).tolist()
+            encoded = Sampler(pieces).encode([t or "" for t in texts], keys.to_numpy().view(np.uint64))
+            rows, size = [], 0
+            for text, ids in zip(texts, encoded):
+                rows.append((None, None) if text is None else (ids, pieces.decode(ids) == text))
+                size += len(ids)
+                if size > 4 * STEP:  # the results go back in parts, to hold few at a time
+                    yield pd.DataFrame(rows, columns=ENCODED.names)
+                    rows, size = [], 0
+            if rows:
+                yield pd.DataFrame(rows, columns=ENCODED.names)
 
     return lambda text, key: encode(text, F.xxhash64(F.lit(SEED), key))
 
 
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
-    """``docs`` (doc_id, text) with one more column, ``pieces``, sampled by doc_id."""
+    """``docs`` (doc_id, text) with one more column, ``encoded``, sampled by doc_id."""
     encode = encoder(docs.sparkSession, path)
-    return docs.alias("d").select("d.*", encode(F.col("d.text"), F.col("d.doc_id")).alias("pieces"))
+    return docs.alias("d").select("d.*", encode(F.col("d.text"), F.col("d.doc_id")).alias("encoded"))
 
 
 def decoder(spark: SparkSession, path: str):
@@ -288,6 +299,5 @@ def model_path() -> str:
 def sampled_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's pieces, and whether decoding them gives the text back."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    decode = decoder(spark, model_path())
     encoded = encode_documents(docs, model_path())
-    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", decode("pieces").eqNullSafe(F.col("text")).alias("lossless"))
+    return encoded.selectExpr("doc_id", "size(encoded.pieces) n_pieces", "encoded.pieces", "encoded.lossless")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from runaudit.llm.components import components, local_roots
 from runaudit.llm.storage import keep, read_table
+from runaudit.llm.tiles import cut_rows, grid
 
 SEED = 42
 #: Most rows on either side of a compared tile pair, and rows that one call handles.
@@ -40,7 +41,7 @@ def tiles(prints: DataFrame, radius: int) -> DataFrame:
     A tile is the set of fingerprints with the same bit count in every part.
     Two tiles whose counts differ by more than ``radius`` in total hold no link,
     so each fingerprint visits only tiles within it, on one side of its own.
-    Pairs with over TILE rows on a side are cut into a grid of smaller ones.
+    Tiles of many rows are cut (see ``grid``).
     """
     steps = [s for s in product(range(-radius, radius + 1), repeat=PARTS) if sum(map(abs, s)) <= radius]
     offsets = sorted(o for s in steps if (o := sum(x << (8 * k) for k, x in enumerate(s))) >= 0)
@@ -51,27 +52,16 @@ def tiles(prints: DataFrame, radius: int) -> DataFrame:
     )
     visits = prints.selectExpr("bits", "rep", f"{own} own", f"explode(array({', '.join(f'{o}L' for o in offsets)})) step")
     visits = visits.selectExpr("bits", "rep", "own + step tile", "step = 0 home")
-    sizes = visits.groupBy("tile").agg(
-        F.expr(f"cast(ceil(count_if(home) / {TILE}) as int)").alias("rows"), F.expr(f"cast(ceil(count(*) / {TILE}) as int)").alias("cols")
-    )
-    return visits.join(sizes.where("rows > 0"), "tile").selectExpr(
-        "tile", "bits", "rep",
-        # every fingerprint is a column of its part in each row, and those at home are also a row in each column
-        """explode(concat(
-            transform(sequence(0, rows - 1), r -> struct(r, cast(pmod(xxhash64(bits), cols) as int) c, false own)),
-            if(home, transform(sequence(0, cols - 1), c -> struct(cast(pmod(xxhash64(bits), rows) as int) r, c, true own)), array()))) at""",
-    ).select("tile", "at.*", "bits", "rep")
+    return grid(visits, TILE)
 
 
 def linked(radius: int):
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         """Per tile pair, links that connect what lies within the radius."""
-        rows = rows.sort_values(["tile", "r", "c"], ignore_index=True)
-        key = rows[["tile", "r", "c"]].to_numpy()
-        cuts = np.flatnonzero(np.any(key[1:] != key[:-1], axis=1)) + 1
+        rows, cuts = cut_rows(rows)
         bits, rep, own = rows["bits"].to_numpy().view(np.uint64), rows["rep"].to_numpy(), rows["own"].to_numpy()
         a, b = [], []
-        for start, end in zip([0, *cuts], [*cuts, len(rows)]):
+        for start, end in cuts:
             left, right = start + np.flatnonzero(own[start:end]), start + np.flatnonzero(~own[start:end])
             for at in range(0, len(left), 256):
                 near = np.bitwise_count(bits[left[at : at + 256], None] ^ bits[None, right]) <= radius

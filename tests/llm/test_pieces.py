@@ -50,7 +50,8 @@ def test_documents(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, pieces string").drop("pieces")
     got = P.encode_documents(docs, P.model_path())
     decode = P.decoder(spark, P.model_path())
-    back = got.select("doc_id", "text", decode("pieces").alias("back"), "pieces").collect()
-    assert len(back) == len(rows) and all(r.text == r.back for r in back)
+    got = got.select("doc_id", "text", "encoded.*")
+    back = got.select("*", decode("pieces").alias("back")).collect()
+    assert len(back) == len(rows) and all(r.text == r.back and r.lossless is not False for r in back)
     assert len({tuple(r.pieces) for r in back if r.doc_id == 3}) == 1
     assert P.encode_documents(docs.where("false"), P.model_path()).count() == 0
