@@ -55,7 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's id, source and sampled pieces."""
     encoded = pieces.encode_documents(docs.select("doc_id", "source", "text"), pieces.model_path())
-    return encoded.select("doc_id", "source", "pieces")
+    return encoded.select("doc_id", "source", "encoded.pieces")
 
 
 STAGES = [
