@@ -56,12 +56,9 @@ def oldest_pending(pending: DataFrame, batch_size: int | None = 100) -> DataFram
     return ordered if batch_size is None else ordered.limit(batch_size)
 
 
-def session_lines(scan_results: DataFrame, batch: DataFrame, small_batch: bool = True) -> DataFrame:
+def session_lines(scan_results: DataFrame, batch: DataFrame) -> DataFrame:
     """Every stored row of the batch's sessions, older rows included."""
-    ids = batch.select("logscan_id")
-    if small_batch:
-        ids = F.broadcast(ids)
-    return scan_results.join(ids, "logscan_id", "left_semi")
+    return scan_results.join(batch.select("logscan_id"), "logscan_id", "left_semi")
 
 
 def next_mark(batch: DataFrame, mark: tuple[dt.datetime, str]) -> DataFrame:
@@ -79,19 +76,10 @@ def absent_from(rows: DataFrame, audit_log: DataFrame) -> DataFrame:
     return rows.join(audit_log.select("logscan_id"), "logscan_id", "left_anti")
 
 
-def batch_audit(
-    scan_results: DataFrame, audit_log: DataFrame, batch: DataFrame, small_batch: bool = True,
-    batch_ids: list[str] | None = None,
-) -> DataFrame:
+def batch_audit(scan_results: DataFrame, audit_log: DataFrame, batch: DataFrame) -> DataFrame:
     """Audit rows of a batch's sessions with content that the audit table
-    lacks, each computed over all of the session's stored rows. Given the
-    batch's ids (a bounded list), they filter the stored-line scan directly,
-    so Parquet statistics can skip data."""
-    if batch_ids is not None:
-        lines = scan_results.where(F.col("logscan_id").isin(batch_ids))
-    else:
-        lines = session_lines(scan_results, batch, small_batch)
-    return absent_from(audit_sessions(lines), audit_log)
+    lacks, each computed over all of the session's stored rows."""
+    return absent_from(audit_sessions(session_lines(scan_results, batch)), audit_log)
 
 
 def insert_if_absent(audit_log: DataFrame, new_export: DataFrame) -> DataFrame:
@@ -107,7 +95,7 @@ def refresh_rows(
     """What one incremental run adds: audit rows of the next batch's sessions
     with content that the audit table lacks."""
     batch = oldest_pending(pending_sessions(scan_results, mark), batch_size)
-    return batch_audit(scan_results, audit_log, batch, small_batch=batch_size is not None)
+    return batch_audit(scan_results, audit_log, batch)
 
 
 def drain_rows(scan_results: DataFrame, audit_log: DataFrame, mark: tuple[dt.datetime, str]) -> DataFrame:

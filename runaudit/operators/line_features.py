@@ -130,7 +130,8 @@ def _second_pass() -> list[Column]:
         section_setting(lo).alias("section_set"),
         table_setting(L, lo).alias("table_set"),
         load_counts(L, lo).alias("counts"),
-        F.when(L.startswith("{") & L.endswith("}"), F.from_json(L, JSON_RECORD_SCHEMA, JSON_OPTIONS)).alias("record"),
+        # as the only element of an array, so that text after a complete object makes the line invalid
+        F.when(L.startswith("{") & L.endswith("}") & (F.json_array_length(F.concat(F.lit("["), L, F.lit("]"))) == 1), F.from_json(L, JSON_RECORD_SCHEMA, JSON_OPTIONS)).alias("record"),
     ]
 
 

@@ -268,7 +268,7 @@ def oldest_pending(spark: SparkSession, root: str, batch_size: int | None = 100)
 
 
 def session_lines(spark: SparkSession, root: str, batch_size: int | None = 100) -> DataFrame:
-    return INC.session_lines(_results(spark, root), oldest_pending(spark, root, batch_size), batch_size is not None)
+    return INC.session_lines(_results(spark, root), oldest_pending(spark, root, batch_size))
 
 
 def audit_cursor(spark: SparkSession, root: str, batch_size: int | None = 100) -> DataFrame:
@@ -291,7 +291,7 @@ def audit_drain(spark: SparkSession, root: str) -> DataFrame:
 def insert_if_absent(spark: SparkSession, root: str, batch_size: int | None = 100) -> DataFrame:
     t = Tables(spark, root)
     batch = INC.oldest_pending(INC.pending_sessions(t.scan_results, INC.audit_mark(t.audit_marks)), batch_size)
-    new = A.audit_export(A.audit_sessions(INC.session_lines(t.scan_results, batch, batch_size is not None)))
+    new = A.audit_export(A.audit_sessions(INC.session_lines(t.scan_results, batch)))
     return INC.insert_if_absent(t.audit_log, new)
 
 

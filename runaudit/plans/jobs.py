@@ -3,14 +3,14 @@
 Each job reads the store, computes its rows as a DataFrame, materializes them
 (cutting lineage to the tables it is about to append to), publishes them as
 one partition, and only then appends the mark that moves past them. A job that
-stops between the two writes is rerun safely: scan ids and audit ids are
-derived from the data, and both writes skip ids already stored.
+stops between the two writes is rerun safely: every attempt appends a partition
+of its own, so it never replaces rows of an earlier one, and scan ids and audit
+ids are derived from the data, so rows already stored are skipped.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +26,6 @@ def _now(now: dt.datetime | None) -> dt.datetime:
     return now or dt.datetime.now(dt.timezone.utc)
 
 
-def _run_id(*parts: object) -> str:
-    return hashlib.sha256("|".join(map(str, parts)).encode()).hexdigest()[:32]
-
-
 def run_scan(
     spark: SparkSession,
     root: str,
@@ -58,11 +54,10 @@ def run_scan(
     ).sortWithinPartitions("logscan_id", "line_number"))
     next_marks = materialize(S.next_scan_marks(rules, files, marks))
     ledger_rows = materialize(S.ledger_rows(rules, files, marks, ledger)) if skip_ledger else None
-    run = _run_id("scan", now.isoformat())
-    store.append("scan_results", rows, run)
+    store.append("scan_results", rows)
     if ledger_rows is not None:
-        store.append("processed_files", ledger_rows, run)
-    store.append("scan_marks", next_marks, run)
+        store.append("processed_files", ledger_rows)
+    store.append("scan_marks", next_marks)
     return rows
 
 
@@ -73,15 +68,13 @@ def _refresh(
     results, audit_log = store.read("scan_results"), store.read("audit_log")
     mark = INC.audit_mark(store.read("audit_marks"))
     batch = materialize(INC.oldest_pending(INC.pending_sessions(results, mark), batch_size))
-    ids = [r["logscan_id"] for r in batch.select("logscan_id").collect()] if batch_size is not None else None
-    added = INC.batch_audit(results, audit_log, batch, small_batch=batch_size is not None, batch_ids=ids)
+    added = INC.batch_audit(results, audit_log, batch)
     if batch.isEmpty():
         return added.withColumn("lastupdated", F.lit(now)).limit(0), False
     added = materialize(added.withColumn("lastupdated", F.lit(now)))
     cursor = INC.next_mark(batch, mark).withColumn("marked_at", F.lit(now))
-    run = _run_id("audit", mark[0].isoformat(), mark[1])
-    store.append("audit_log", INC.export_with_time(added.drop("lastupdated"), now), run)
-    store.append("audit_marks", cursor, run)
+    store.append("audit_log", INC.export_with_time(added.drop("lastupdated"), now))
+    store.append("audit_marks", cursor)
     return added, True
 
 
@@ -115,26 +108,26 @@ def scan_and_audit(spark: SparkSession, root: str, now: dt.datetime | None = Non
     now = _now(now)
     rows = run_scan(spark, root, now=now)
     audit = materialize(INC.absent_from(audit_sessions(rows), store.read("audit_log")))
-    store.append("audit_log", INC.export_with_time(audit, now), _run_id("scan-audit", now.isoformat()))
+    store.append("audit_log", INC.export_with_time(audit, now))
     return audit
 
 
 def snapshot_folders(
-    spark: SparkSession, root: str, folders: list[str] | None = None, now: dt.datetime | None = None
+    spark: SparkSession, root: str, folders: list[str] | None = None
 ) -> DataFrame:
     """List the rule folders (or ``folders``) and record every file version
     not yet listed in ``log_files``, with its lines in ``log_lines``, so the
     next scan sees it. Returns the new versions."""
     store = TableStore(spark, root)
-    now = _now(now)
     if folders is None:
         folders = [r["log_file_path"] for r in store.read("scan_rules").select("log_file_path").distinct().collect()]
     listed = FS.list_log_files(spark, folders)
     new = materialize(listed.join(store.read("log_files").select("file_path", "modified_at"),
                                   ["file_path", "modified_at"], "left_anti"))
-    lines = materialize(FS.read_lines(spark, new).join(new.select("file_path", "modified_at"),
-                                                       ["file_path", "modified_at"], "left_semi"))
-    run = _run_id("snapshot", now.isoformat())
-    store.append("log_lines", lines, run)
-    store.append("log_files", new, run)
+    version = ["file_path", "modified_at"]
+    lines = FS.read_lines(spark, new).join(new.select(version), version, "left_semi")
+    # a run that stopped before it recorded the versions may have stored their lines
+    lines = materialize(lines.join(store.read("log_lines").select(version).distinct(), version, "left_anti"))
+    store.append("log_lines", lines)
+    store.append("log_files", new)
     return new

@@ -10,15 +10,15 @@ table gives each split its first line number.
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runaudit.functions import patterns as P
 
 FILES_SCHEMA = "file_path string, modified_at timestamp, size_bytes bigint"
-# Per-split line counts are broadcast to number lines when there are at most
-# this many splits (about 64 bytes each); beyond it they are joined normally.
-BROADCAST_SPLITS = 1_000_000
 LINES_SCHEMA = "file_path string, modified_at timestamp, line_no bigint, line string"
 
 
@@ -28,6 +28,21 @@ def _pattern(folder: str) -> str:
     return f"{folder.rstrip('/')}/*.{{{endings}}}"
 
 
+def _literal(folder: str) -> str:
+    """A folder's name with the signs that patterns use taken literally."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", folder)
+
+
+def _any_file(spark: SparkSession, pattern: str) -> bool:
+    try:
+        spark.read.format("binaryFile").load(pattern)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return False
+    return True
+
+
 def _local_path(uri: Column) -> Column:
     """Spark reports ``file:/x`` for local files; listings use ``/x``."""
     return F.regexp_replace(uri, "^file:(?=/)", "")
@@ -65,14 +80,16 @@ def list_log_files(spark: SparkSession, folders: list[str]) -> DataFrame:
 def read_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
     """Numbered lines of the listed files as ``log_lines`` rows (one version
     per path: the file as it is now). Files gone since listing are skipped.
-    The paths are collected to hand them to the text reader, as any file
-    listing is; no file content passes through the driver."""
-    paths = [r["file_path"] for r in files.select("file_path").distinct().collect()]
-    if not paths:
+    The files' folders are listed anew, so only these few names pass through the
+    driver, and file names may hold any signs."""
+    folders = files.select(F.regexp_extract("file_path", "^(.*)/[^/]*$", 1).alias("folder")).distinct().collect()
+    patterns = [p for r in folders if (p := _pattern(_literal(r["folder"]))) and _any_file(spark, p)]
+    if not patterns:
         return spark.createDataFrame([], LINES_SCHEMA)
-    raw = spark.read.option("ignoreMissingFiles", "true").text(paths).select(
+    raw = spark.read.option("ignoreMissingFiles", "true").text(patterns).select(
         F.col("value").alias("line"),
-        _local_path(F.col("_metadata.file_path")).alias("file_path"),
+        # this path comes with percent signs for spaces, brackets and the like
+        _local_path(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("row_id"),
@@ -85,9 +102,8 @@ def read_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
         "file_path", "block_start", "first_row_id",
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("lines_before"),
     )
-    small = blocks.count() <= BROADCAST_SPLITS
-    numbered = raw.join(F.broadcast(blocks) if small else blocks, ["file_path", "block_start"])
-    return numbered.select(
+    numbered = raw.join(blocks, ["file_path", "block_start"])
+    return numbered.join(files.select("file_path").distinct(), "file_path", "left_semi").select(
         "file_path", "modified_at",
         (F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_no"),
         "line",

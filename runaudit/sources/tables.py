@@ -18,11 +18,6 @@ TABLES = [
 
 RUN_ID = "run_id"
 
-# Tables with one row per log line: the ones worth spreading over all cores
-# when their files give fewer input splits than there are cores.
-LINE_TABLES = {"scan_results", "log_lines"}
-
-
 # Column types of every table, used when a table does not exist yet.
 SCHEMAS = {
     "scan_results": "logscan_id string, file_name string, line_number bigint, line_timestamp timestamp_ntz, "
@@ -46,19 +41,6 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """A freshly read table over at least as many partitions as there are cores.
-
-    Large tables already arrive in many file splits and are returned as they
-    are; a table stored in a few unsplittable row groups would otherwise be
-    processed by a few tasks, so it is redistributed round-robin. Only for
-    plain scans: counting the partitions of a plan with shuffles would run it.
-    Filters on the raw columns are still pushed below the redistribution.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
     """The table ``name`` under ``root``, read with its schema (``schema`` or
     the known one), so no job runs to infer it; empty when absent."""
@@ -73,7 +55,7 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
         return spark.createDataFrame([], known)
     if RUN_ID in df.columns:
         df = df.drop(RUN_ID)
-    return spread(df) if name in LINE_TABLES else df
+    return df
 
 
 class Tables:

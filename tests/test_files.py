@@ -62,3 +62,15 @@ def test_snapshot_then_scan_rescans_a_grown_file(spark, tmp_path):
     ids = {r["logscan_id"] for r in store.read("scan_results").collect()}
     assert len(ids) == 2
     assert jobs.snapshot_folders(spark, store.root).count() == 0
+
+
+def test_file_gone_since_the_listing_is_skipped(spark, tmp_path):
+    from runaudit.sources import files as FS
+
+    for name in ("a.log", "b[1].log", "gone.log"):
+        (tmp_path / name).write_text("line\n")
+    listed = FS.list_log_files(spark, [str(tmp_path)])
+    listed = spark.createDataFrame(listed.collect(), listed.schema)
+    (tmp_path / "gone.log").unlink()
+    found = {r.file_path.rpartition("/")[2] for r in FS.read_lines(spark, listed).collect()}
+    assert found == {"a.log", "b[1].log"}

@@ -135,3 +135,61 @@ def test_scan_and_audit_inserts_new_sessions_once(spark, store):
     assert n > 0
     log = store.read("audit_log").select("logscan_id")
     assert log.count() == log.distinct().count()
+
+
+SESSION_LINE = ("logscan_id string, file_name string, line_number bigint, line_timestamp timestamp_ntz, "
+                "matching_line string, scan_timestamp timestamp, system_type string")
+
+
+@pytest.mark.parametrize("late_line", [False, True])
+def test_no_session_is_lost_when_a_run_stops_before_its_mark(spark, tmp_path, monkeypatch, late_line):
+    # Made-up sessions, one line each, scanned one minute apart.
+    scanned = lambda i: dt.datetime(2025, 5, 20, 2, i, tzinfo=UTC)
+    line = lambda i, when: (f"s{i:02d}", f"/logs/{i}.log", 1, None, "error: x", when, "DBT")
+    store = TableStore(spark, str(tmp_path / "stopped"))
+    store.append("scan_results", spark.createDataFrame([line(i, scanned(i)) for i in range(20)], SESSION_LINE))
+    real_append = TableStore.append
+
+    def stop_before_mark(self, name, df, run_id=None):
+        if name == "audit_marks":
+            raise RuntimeError("stopped before the mark was written")
+        return real_append(self, name, df, run_id)
+
+    with monkeypatch.context() as stopping, pytest.raises(RuntimeError):
+        stopping.setattr(TableStore, "append", stop_before_mark)
+        jobs.refresh_audit(spark, store.root, batch_size=10, now=scanned(30))
+    if late_line:
+        store.append("scan_results", spark.createDataFrame([line(3, scanned(40))], SESSION_LINE))
+    jobs.refresh_audit(spark, store.root, batch_size=10 if late_line else 15, now=scanned(30))
+    jobs.drain_audit(spark, store.root, now=scanned(30))
+    stored = [r.logscan_id for r in store.read("audit_log").collect()]
+    assert sorted(stored) == [f"s{i:02d}" for i in range(20)]
+
+
+def test_two_scans_with_the_same_time_keep_each_others_rows(spark, store):
+    now = dt.datetime(2025, 7, 2, tzinfo=UTC)
+    before = store.read("scan_results").count()
+    added = jobs.run_scan(spark, store.root, now=now).count()
+    jobs.run_scan(spark, store.root, now=now)
+    assert store.read("scan_results").count() == before + added > before
+
+
+def test_snapshot_stores_lines_once_when_it_stops_halfway(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "logs [1]"
+    folder.mkdir()
+    (folder / "app[1] +x.log").write_text("one\ntwo\n")
+    store = TableStore(spark, str(tmp_path / "snapshots"))
+    real_append = TableStore.append
+
+    def stop_before_listing(self, name, df, run_id=None):
+        if name == "log_files":
+            raise RuntimeError("stopped before the versions were listed")
+        return real_append(self, name, df, run_id)
+
+    listed = [str(folder).replace("[", "\\[").replace("]", "\\]")]
+    with monkeypatch.context() as stopping, pytest.raises(RuntimeError):
+        stopping.setattr(TableStore, "append", stop_before_listing)
+        jobs.snapshot_folders(spark, store.root, listed)
+    jobs.snapshot_folders(spark, store.root, listed)
+    assert sorted((r.line_no, r.line) for r in store.read("log_lines").collect()) == [(1, "one"), (2, "two")]
+    assert store.read("log_files").count() == 1

@@ -213,11 +213,15 @@ def test_table_history_and_freshness(audit):
     assert {r["source"]: r["sessions"] for r in as_dicts(RP.source_freshness(df))} == dict(fresh)
 
 
+def line_order(row):
+    """Lines are ordered by number, scan time and text, a missing text first."""
+    text = row["matching_line"]
+    return row["line_number"], row["scan_timestamp"], text is not None, text or ""
+
+
 def test_ordered_lines_positions(spark, small_dir):
     from runaudit.operators.session_parts import ordered_lines
 
-    import brute
-
     lines = read_table(spark, small_dir, "scan_results")
     got = Counter((r["logscan_id"], r["position"], r["line_number"]) for r in as_dicts(ordered_lines(lines, bucket_width=4)))
     by = defaultdict(list)
@@ -225,7 +229,7 @@ def test_ordered_lines_positions(spark, small_dir):
         by[r["logscan_id"]].append(r)
     want = Counter()
     for sid, rs in by.items():
-        for i, r in enumerate(sorted(rs, key=brute.line_key), start=1):
+        for i, r in enumerate(sorted(rs, key=line_order), start=1):
             want[(sid, i, r["line_number"])] += 1
     assert got == want
 

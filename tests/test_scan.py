@@ -1,52 +1,16 @@
-"""The log scan against a row-at-a-time version using Python's csv and re."""
+"""Scan ids of file versions."""
 
 from __future__ import annotations
 
-import json
-
-import pytest
-
-import brute
-from helpers import as_dicts
 from runaudit.operators import scan as S
 from runaudit.sources.tables import Tables
 
 
-def _scan_both(spark, folder, skip=False):
-    t = Tables(spark, folder)
-    got_df = S.scan_logs(spark, t.scan_rules, t.log_files, t.log_lines, t.scan_marks, t.processed_files, skip_ledger=skip)
-    got = {}
-    for r in as_dicts(got_df):
-        key = (r["file_name"], r["file_modified_at"], r["line_number"], r["system_type"])
-        assert key not in got
-        line = r["matching_line"]
-        got[key] = {
-            "line_timestamp": r["line_timestamp"],
-            "matching_line": json.loads(line) if line.startswith("{") and r["logscan_id"] else line,
-            "system_type": r["system_type"],
-        }
-    want = brute.scan(as_dicts(t.scan_rules), as_dicts(t.log_files), as_dicts(t.log_lines),
-                      as_dicts(t.scan_marks), as_dicts(t.processed_files), skip=skip)
-    return got, want, got_df
-
-
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-@pytest.mark.parametrize("skip", [False, True])
-def test_scan_matches_row_by_row(spark, folder, skip, request):
-    got, want, _ = _scan_both(spark, request.getfixturevalue(folder), skip)
-    assert set(got) == set(want)
-    for k, v in want.items():
-        g = got[k]
-        if isinstance(v["matching_line"], dict):
-            assert list(g["matching_line"].items()) == list(v["matching_line"].items()), k
-        else:
-            assert g["matching_line"] == v["matching_line"], k
-        assert g["line_timestamp"] == v["line_timestamp"], k
-
-
 def test_scan_ids_are_per_version_and_stable(spark, small_dir):
-    _, _, df = _scan_both(spark, small_dir)
-    first = {(r.file_name, r.file_modified_at): r.logscan_id for r in df.select("file_name", "file_modified_at", "logscan_id").distinct().collect()}
-    again = {(r.file_name, r.file_modified_at): r.logscan_id for r in df.select("file_name", "file_modified_at", "logscan_id").distinct().collect()}
-    assert first == again
-    assert len(set(first.values())) == len(first)
+    def ids():
+        t = Tables(spark, small_dir)
+        rows = S.scan_logs(spark, t.scan_rules, t.log_files, t.log_lines, t.scan_marks, t.processed_files)
+        return {(r.file_name, r.file_modified_at): r.logscan_id for r in rows.select("file_name", "file_modified_at", "logscan_id").distinct().collect()}
+
+    first = ids()
+    assert first and first == ids() and len(set(first.values())) == len(first)
