@@ -78,15 +78,17 @@ def mix_sources(docs: DataFrame, carry: list[str] | None = None, shards: int = 8
     has to fit one task; no task holds more of the documents than a block.
     """
     carried = F.struct("d.*") if carry is None else F.struct(*(f"d.{c}" for c in carry))
-    rows = keep(docs.alias("d").select(
+    whole = docs.alias("d").select(
         carried.alias("d"), F.expr("coalesce(concat('=', d.source), '') key"), F.col("d.source").alias("source"),
         F.expr(f"cast(regexp_count(coalesce(d.text, ''), '{WORD}') as bigint) size"), F.expr(f"xxhash64({SEED}, d.doc_id) spot"),
-    ))
+    )
+    rows = keep(whole.drop("d"))  # the texts are read once more at the end rather than written here
     sources = rows.groupBy("key", "source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
     sources = weighted(keep(sources)).withColumn("blocks", F.expr(
         f"cast(ceil(least(docs / {BLOCK_DOCS}, docs * {BLOCKS}D / sum(docs) over ())) as bigint)"))
     sources = keep(sources.selectExpr("*", "cast(round(target) as bigint) goal"))
-    rows = rows.join(sources.drop("docs", "goal"), "key").withColumn("block", F.expr("pmod(spot, blocks)"))
+    placed = lambda r: r.join(sources.drop("docs", "goal"), "key").withColumn("block", F.expr("pmod(spot, blocks)"))
+    rows = placed(rows)
 
     blocks = rows.groupBy("key", "block").agg(F.sum("size").alias("words")).where("words > 0").join(sources, "key")
     blocks = keep(blocks.selectExpr(
@@ -113,7 +115,7 @@ def mix_sources(docs: DataFrame, carry: list[str] | None = None, shards: int = 8
 
     words = "case when not x.cuts or spot < cut.spot then size when spot = cut.spot then least(size, cut.words) else 0L end"
     place = f"xxhash64({SEED}, spot, x.turn)"
-    return rows.join(draws, ["key", "block"], "left").join(cut, "key", "left").select("d.*", F.expr(f"""struct(
+    return placed(whole).join(draws, ["key", "block"], "left").join(cut, "key", "left").select("d.*", F.expr(f"""struct(
         size, source_size, target, filter(transform(coalesce(draws, array()),
             x -> struct(x.shard as shard, {place} as place, {words} as words)), x -> x.words > 0) as draws) mix"""))
 
