@@ -27,6 +27,12 @@ AUDIT_COLUMNS = [
     "target_success_rowcnt", "target_error_rowcnt", "error_message", "run_status_code", "run_status",
 ]
 
+#: Columns that the audit table stores as JSON text, and their types.
+JSON_COLUMNS = {
+    "source_name": "array<string>", "target_name": "array<string>", "warnings": "array<string>",
+    "error_message": "array<string>", "source_row_detail": DETAIL_TYPE, "target_row_detail": DETAIL_TYPE,
+}
+
 
 def _first(value: Column, order: Column) -> Column:
     """Value of the earliest row in line order where it is not NULL."""
@@ -204,10 +210,32 @@ def audit_from_facts(facts: DataFrame, loads: DataFrame) -> DataFrame:
     return df.select(*X.cached("audit.layout", _audit_layout))
 
 
-def audit_sessions(scan_results: DataFrame) -> DataFrame:
+def audit_sessions(scan_results: DataFrame, error_patterns: list[str] | None = None) -> DataFrame:
     """One audit row per session with content: task, user, run id, timing,
-    lineage, load counts, warnings, errors and final status."""
-    return audit_from_facts(session_facts(LF.annotate(scan_results)), session_loads(scan_results))
+    lineage, load counts, warnings, errors and final status. ``error_patterns``
+    take the place of the built-in ones."""
+    return audit_from_facts(session_facts(LF.annotate(scan_results, error_patterns)), session_loads(scan_results))
+
+
+RECORD_AUDIT_COLUMNS = [
+    "logscan_id", "file_name", "system_type", "task_name", "username", "session_start_ts", "session_end_ts",
+    "total_duration", "warnings", "error_message", "run_status_code", "run_status",
+]
+
+
+def mapped_record_audit(scan_results: DataFrame, mappings: dict[str, list[str]]) -> DataFrame:
+    """Audit rows of the sessions read as JSON records, whose fields may have
+    the names that ``mappings`` lists, the first one held by a record counting."""
+    facts = session_facts(LF.annotate(scan_results, mappings=mappings)).where("json_route")
+    no_loads = session_loads(scan_results.limit(0))
+    return audit_from_facts(facts, no_loads).select(*RECORD_AUDIT_COLUMNS)
+
+
+def audit_import(stored: DataFrame) -> DataFrame:
+    """Audit rows from their stored text form (the inverse of ``audit_export``)."""
+    return stored.select(*(
+        F.from_json(c, JSON_COLUMNS[c]).alias(c) if c in JSON_COLUMNS else F.col(c) for c in AUDIT_COLUMNS
+    ))
 
 
 def audit_export(audit: DataFrame) -> DataFrame:

@@ -39,11 +39,16 @@ def json_route(system_type: Column) -> Column:
     return F.coalesce(F.upper(system_type).isin(*P.JSON_SYSTEM_TYPES), F.lit(False))
 
 
-def is_error_text(lower_line: Column) -> Column:
-    """Error line: an error pattern matches and no benign pattern does."""
+def is_error_text(lower_line: Column, patterns: list[str] | None = None) -> Column:
+    """Error line: an error pattern matches (one of ``patterns``, if given, in
+    place of the built-in ones) and no benign pattern does."""
     error = F.lit(False)
-    for pattern, hints in zip(P.ERROR_PATTERNS, P.ERROR_HINTS):
-        error = error | (X.contains_any(lower_line, hints) & X.matches(lower_line, pattern))
+    if patterns is None:
+        for pattern, hints in zip(P.ERROR_PATTERNS, P.ERROR_HINTS):
+            error = error | (X.contains_any(lower_line, hints) & X.matches(lower_line, pattern))
+    else:
+        for pattern in patterns:
+            error = error | X.matches(lower_line, pattern)
     benign = X.matches(lower_line, P.any_of(P.BENIGN_PATTERNS))
     return error & ~benign
 
@@ -111,11 +116,11 @@ def _first_pass() -> list[Column]:
     return [text.alias("text"), F.lower(text).alias("lower_text")]
 
 
-def _second_pass() -> list[Column]:
+def _second_pass(patterns: list[str] | None = None) -> list[Column]:
     L, lo = F.col("text"), F.col("lower_text")
     run_id, user, task = identity_captures(lo)
     sources, targets = lineage_captures(lo)
-    error = is_error_text(lo)
+    error = is_error_text(lo, patterns)
     return [
         X.contains_any(lo, P.SUCCESS_MARKERS).alias("success_marker"),
         X.contains_any(lo, P.FAILURE_MARKERS).alias("failure_marker"),
@@ -154,8 +159,34 @@ def _third_pass() -> list[Column]:
     ]
 
 
-def annotate(scan_results: DataFrame) -> DataFrame:
-    """Add the per-line facts of both readings to stored scan lines."""
+def mapped_record(line: Column, record: Column, mappings: dict[str, list[str]]) -> Column:
+    """``record`` with each field read from the first of its keys that the JSON
+    object ``line`` holds; a key that occurs twice counts with its last value."""
+    entries = F.map_entries(F.from_json(line, "map<string,string>"))
+
+    def holds(key: str):
+        return lambda entry: entry["key"] == key
+
+    def value(keys: list[str]) -> Column:
+        found = F.lit(None).cast("string")
+        for key in reversed(keys):
+            held = F.filter(entries, holds(key))
+            found = F.when(F.size(held) > 0, F.element_at(held, -1)["value"]).otherwise(found)
+        return found
+
+    for field, keys in mappings.items():
+        record = record.withField(field, value(keys))
+    return record
+
+
+def annotate(
+    scan_results: DataFrame, error_patterns: list[str] | None = None, mappings: dict[str, list[str]] | None = None
+) -> DataFrame:
+    """Add the per-line facts of both readings to stored scan lines, with error
+    patterns and names of JSON fields other than the built-in ones if given."""
     df = scan_results.select("*", *X.cached("annotate.1", _first_pass))
-    df = df.select("*", *X.cached("annotate.2", _second_pass))
+    second = X.cached("annotate.2", _second_pass) if error_patterns is None else _second_pass(error_patterns)
+    df = df.select("*", *second)
+    if mappings is not None:
+        df = df.withColumn("record", mapped_record(F.col("text"), F.col("record"), mappings))
     return df.select("*", *X.cached("annotate.3", _third_pass)).drop("record")

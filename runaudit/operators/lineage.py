@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runaudit.operators.ordered import running
 from runaudit.plans.store import materialize
 
 
@@ -47,3 +48,60 @@ def lineage_reach(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     return reached.groupBy(F.col("origin").alias("node")).agg(
         F.count(F.lit(1)).alias("downstream"), F.max("dist").cast("int").alias("depth")
     )
+
+
+def failure_causes(audit: DataFrame) -> DataFrame:
+    """Per failed run (``logscan_id``) its cause: of the latest loads, before its
+    start, of the data sets it read, the failed one that ended last; NULL if none failed."""
+    run = F.struct(F.col("session_end_ts").alias("end"), "logscan_id", F.col("run_status").alias("status"))
+    loads = audit.where("session_end_ts is not null").select(
+        F.explode("target_name").alias("name"), F.col("session_end_ts").alias("at"), F.lit(1).alias("kind"),
+        "logscan_id", run.alias("load"),
+    )
+    failed = audit.where("run_status = 'Failed'")
+    reads = failed.where("session_start_ts is not null").select(
+        F.explode("source_name").alias("name"), F.col("session_start_ts").alias("at"), F.lit(0).alias("kind"),
+        "logscan_id", F.lit(None).cast(loads.schema["load"].dataType).alias("load"),
+    )
+    # a run's reads sort before the loads that end at its very start
+    seen = running(
+        loads.unionByName(reads), ["name"], [F.col(c) for c in ["at", "kind", "logscan_id"]],
+        bucket=F.datediff(F.to_date("at"), F.lit("1970-01-01")), carry={"latest": F.col("load")},
+    )
+    causes = seen.where("kind = 0 and latest.status = 'Failed'").groupBy("logscan_id").agg(
+        F.max("latest").alias("cause")
+    )
+    return failed.select("logscan_id").join(causes, "logscan_id", "left").select(
+        "logscan_id", F.col("cause.logscan_id").alias("cause_id")
+    )
+
+
+def failure_root_cause(audit: DataFrame) -> DataFrame:
+    """Every failed run with its cause, and the run and task where the trouble began.
+
+    Each round joins every unfinished chain to the chain of the run it has
+    reached, so chains double in length and a few rounds follow the longest.
+    """
+    audit = materialize(audit.select(
+        "logscan_id", "task_name", "run_status", "source_name", "target_name", "session_start_ts", "session_end_ts"
+    ))
+    causes = materialize(failure_causes(audit))
+    chains = causes.select(
+        "logscan_id", F.coalesce("cause_id", "logscan_id").alias("root_id"),
+        F.col("cause_id").isNotNull().cast("bigint").alias("steps"),
+    )
+    while True:
+        further = chains.where("steps > 0").select(F.col("logscan_id").alias("root_id"), F.col("root_id").alias("next"),
+                                                   F.col("steps").alias("more"))
+        longer = materialize(chains.join(further, "root_id", "left").select(
+            "logscan_id", F.coalesce("next", "root_id").alias("root_id"),
+            (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"), F.col("next").isNotNull().alias("moved"),
+        ))
+        chains = longer.drop("moved")
+        if longer.where("moved").isEmpty():
+            break
+    tasks = audit.select("logscan_id", "task_name")
+    roots = tasks.select(F.col("logscan_id").alias("root_id"), F.col("task_name").alias("root_task"))
+    return causes.join(chains, "logscan_id").join(tasks, "logscan_id").join(roots, "root_id").select(
+        "logscan_id", "task_name", "cause_id", "root_id", "root_task", "steps"
+    )

@@ -65,3 +65,21 @@ def running(
         *[F.coalesce(F.col(f"__lc_{n}"), F.col(f"__pc_{n}")).alias(n) for n in carry],
         *[(F.col(f"__ls_{n}") + F.coalesce(F.col(f"__ps_{n}"), F.lit(0))).alias(n) for n in sums],
     )
+
+
+def preceding(
+    df: DataFrame, keys: list[str], order: list[Column], bucket: Column, value: Column, rows: int,
+    width: int = BUCKET_WIDTH,
+) -> DataFrame:
+    """Add ``preceding``: ``value`` of the up to ``rows`` rows before each in
+    ``order``, oldest first. A long sequence is cut into blocks of ``width``
+    rows, each of which also gets the last rows of the one before."""
+    placed = running(df, keys, order, bucket, sums={"__place": F.lit(1)}).withColumn("__value", value)
+    block = F.floor((F.col("__place") - 1) / width)
+    own = placed.select("*", block.alias("__block"), F.lit(True).alias("__own"))
+    handed_on = placed.where((F.col("__place") - 1) % width >= width - rows).select(
+        "*", (block + 1).alias("__block"), F.lit(False).alias("__own")
+    )
+    before = Window.partitionBy(*keys, "__block").orderBy("__place").rowsBetween(-rows, -1)
+    seen = own.unionByName(handed_on).withColumn("preceding", F.collect_list("__value").over(before))
+    return seen.where("__own").select(*df.columns, "preceding")

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from runaudit.functions import text as X
 from runaudit.operators import line_features as LF
-from runaudit.operators.ordered import running
+from runaudit.operators.audit import run_status_code, run_status_label, session_facts
+from runaudit.operators.ordered import preceding, running
 from runaudit.operators.session_parts import session_routes
+from runaudit.plans.store import materialize
 
 
 def _failed():
@@ -192,3 +194,69 @@ def source_freshness(audit: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sessions"),
         F.max("session_end_ts").alias("last_read_end"),
     )
+
+
+def _week(ts: str):
+    return F.floor(F.datediff(F.to_date(ts), F.lit("1970-01-01")) / 7)
+
+
+def task_schedule_gaps(audit: DataFrame) -> DataFrame:
+    """Per task with two starts or more: the longest time between a start and
+    the next one, against the usual (median) time, to find missed runs."""
+    starts = audit.where("task_name is not null and session_start_ts is not null").select(
+        "task_name", F.col("session_start_ts").alias("start")
+    ).distinct()
+    timed = preceding(starts, ["task_name"], [F.col("start")], _week("start"), F.col("start"), rows=1)
+    before = F.get("preceding", F.lit(0))
+    micros = F.timestamp_diff("MICROSECOND", before, F.col("start"))
+    gaps = timed.select("task_name", "start", before.alias("before"), (micros / 1_000_000).alias("gap"))
+    # the greatest gap, and of equal ones the earliest
+    rank = F.struct("gap", F.timestamp_diff("MICROSECOND", F.col("start"), F.lit("1970-01-01").cast("timestamp_ntz")))
+    per_task = gaps.groupBy("task_name").agg(
+        F.count(F.lit(1)).alias("starts"), F.median("gap").alias("median_gap_s"), F.max("gap").alias("longest_gap_s"),
+        F.max_by(F.struct("before", "start"), F.when(F.col("gap").isNotNull(), rank)).alias("longest"),
+    ).where("starts > 1")
+    return per_task.select(
+        "task_name", "starts", "median_gap_s", "longest_gap_s", F.col("longest.before").alias("gap_start"),
+        F.col("longest.start").alias("gap_end"), (F.col("longest_gap_s") / F.col("median_gap_s")).alias("ratio"),
+    )
+
+
+def load_volume_anomalies(audit: DataFrame, earlier: int = 20, least: int = 5, factor: int = 3) -> DataFrame:
+    """Table loads that applied over ``factor`` times as many rows as usual, or
+    under a ``factor``-th: the median of up to ``earlier`` loads just before,
+    where there are ``least`` of them."""
+    loads = audit.where("session_end_ts is not null").select(
+        "logscan_id", "task_name", "session_end_ts", F.explode("target_row_detail").alias("table_name", "counts")
+    ).select("logscan_id", "table_name", "task_name", "session_end_ts", F.col("counts.applied").alias("applied"))
+    order = [F.col("session_end_ts"), F.col("logscan_id")]
+    seen = preceding(loads, ["table_name"], order, _week("session_end_ts"), F.col("applied"), rows=earlier)
+    ranked, n = F.array_sort("preceding"), F.size("preceding")
+    middle = [F.get(ranked, F.floor((n - 1) / 2).cast("int")), F.get(ranked, F.floor(n / 2).cast("int"))]
+    usual = ((middle[0] + middle[1]) / 2).alias("usual_applied")
+    judged = seen.where(n >= least).select("logscan_id", "table_name", "task_name", "session_end_ts", "applied", usual)
+    return judged.where((F.col("applied") > factor * F.col("usual_applied")) | (factor * F.col("applied") < F.col("usual_applied")))
+
+
+def unfinished_runs(scan_results: DataFrame) -> DataFrame:
+    """Text sessions of tasks that normally report their outcome, whose file
+    never did, each with the last line it wrote."""
+    facts = session_facts(LF.annotate(scan_results)).where("has_content and not json_route").select(
+        "logscan_id", "file_name", X.null_sentinel(F.col("text_task")).alias("task_name"),
+        X.null_sentinel(F.col("text_user")).alias("username"), F.col("max_line_ts").alias("last_seen"),
+        run_status_label(run_status_code(F.col("text_failure"), F.col("text_success"), F.col("text_error"))).alias("run_status"),
+        (F.col("text_failure") | F.col("text_success")).alias("reported"),
+    )
+    sessions = materialize(facts)
+    reported = sessions.where("reported")
+    silent = sessions.join(reported.select("file_name"), "file_name", "left_anti").join(
+        reported.select("task_name"), "task_name", "left_semi"
+    )
+    written = scan_results.where(X.audit_text(F.col("matching_line")) != "").join(silent, "logscan_id", "left_semi")
+    last = written.groupBy("logscan_id").agg(
+        F.max(F.struct("line_number", "scan_timestamp", "matching_line")).alias("last")
+    )
+    return silent.join(last, "logscan_id").select(
+        "logscan_id", "file_name", "task_name", "username", "run_status", "last_seen",
+        F.col("last.matching_line").alias("last_line"),
+    )

@@ -21,13 +21,14 @@ from runaudit.functions import text as X
 REGEX_SYNTAX = set(".^$*+?{}[]\\|()")
 
 
-def rule_table(scan_rules: DataFrame) -> DataFrame:
+def rule_table(scan_rules: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Rules with keywords split on every comma, trimmed and lower-cased
-    (order, repeats and empty pieces kept)."""
+    (order, repeats and empty pieces kept), and the columns to ``keep``."""
     pieces = F.split(F.col("key_words"), ",", -1)
     return scan_rules.select(
         "system_type",
         "log_file_path",
+        *(keep or []),
         F.transform(pieces, lambda k: F.lower(X.strip(k))).alias("keywords"),
     )
 
@@ -89,13 +90,15 @@ def keywords_hit(line: Column, keywords: tuple[str, ...], use_regex: bool, spark
 
 def rule_predicate(rules: list[Rule], line: Column, use_regex: bool, spark: SparkSession | None = None) -> Column:
     """For each row, whether its own rule (by system type and folder) keeps
-    ``line``; rows of no rule are not kept."""
-    expr = None
+    ``line``; rules that share both count together; rows of no rule are not kept."""
+    keywords: dict[tuple, tuple] = {}
     for rule in rules:
-        cond = F.col("system_type").eqNullSafe(F.lit(rule.system_type)) & (
-            F.col("log_file_path") == F.lit(rule.log_file_path)
-        )
-        pred = keywords_hit(line, rule.keywords, use_regex, spark)
+        key = (rule.system_type, rule.log_file_path)
+        keywords[key] = keywords.get(key, ()) + rule.keywords
+    expr = None
+    for (system_type, folder), words in keywords.items():
+        cond = F.col("system_type").eqNullSafe(F.lit(system_type)) & (F.col("log_file_path") == F.lit(folder))
+        pred = keywords_hit(line, words, use_regex, spark)
         expr = F.when(cond, pred) if expr is None else expr.when(cond, pred)
     return F.lit(False) if expr is None else expr.otherwise(F.lit(False))
 

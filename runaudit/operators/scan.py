@@ -69,21 +69,26 @@ def file_manifest(
     )
 
 
-def scan_id(system_type: Column, file_path: Column, modified_at: Column, size_bytes: Column) -> Column:
+def scan_id(
+    system_type: Column, file_path: Column, modified_at: Column, size_bytes: Column, settings: str | None = None
+) -> Column:
     """Scan id of one file version under one system type: uuid-shaped text
-    from a SHA-256 of the four values, the same in every run."""
-    key = F.to_json(F.struct(
-        system_type.alias("t"), file_path.alias("p"), F.unix_micros(modified_at).alias("m"), size_bytes.alias("s")
-    ))
+    from a SHA-256 of the four values, the same in every run. A scan with
+    ``settings`` of its own gets another id than the scan by the rules."""
+    parts = [system_type.alias("t"), file_path.alias("p"), F.unix_micros(modified_at).alias("m"), size_bytes.alias("s")]
+    if settings is not None:
+        parts.append(F.lit(settings).alias("settings"))
+    key = F.to_json(F.struct(*parts))
     h = F.sha2(key, 256)
     return F.concat_ws("-", *[F.substring(h, a, n) for a, n in [(1, 8), (9, 4), (13, 4), (17, 4), (21, 12)]])
 
 
-def with_route_and_id(manifest: DataFrame) -> DataFrame:
+def with_route_and_id(manifest: DataFrame, settings: str | None = None) -> DataFrame:
+    key = [F.col(c) for c in ["system_type", "file_path", "modified_at", "size_bytes"]]
     return manifest.select(
         "*",
         R.is_csv_route(F.col("system_type"), F.col("file_path")).alias("is_csv"),
-        scan_id(F.col("system_type"), F.col("file_path"), F.col("modified_at"), F.col("size_bytes")).alias("logscan_id"),
+        scan_id(*key, settings).alias("logscan_id"),
     )
 
 
@@ -199,13 +204,13 @@ def selected_versions(
     log_files: DataFrame,
     scan_marks: DataFrame | None,
     processed_files: DataFrame | None,
-    skip_ledger: bool = False,
+    skip_processed_files: bool = False,
     every_version: bool = False,
 ) -> DataFrame:
     manifest = file_manifest(scan_rules, log_files, every_version=every_version)
     if scan_marks is not None:
         manifest = modified_after(manifest, scan_marks)
-    if skip_ledger and processed_files is not None:
+    if skip_processed_files and processed_files is not None:
         manifest = skip_processed(manifest, processed_files)
     return with_route_and_id(manifest)
 
@@ -217,7 +222,7 @@ def scan_logs(
     log_lines: DataFrame,
     scan_marks: DataFrame | None,
     processed_files: DataFrame | None,
-    skip_ledger: bool = False,
+    skip_processed_files: bool = False,
     use_regex: bool = True,
     start: dt.datetime | None = None,
     end: dt.datetime | None = None,
@@ -225,14 +230,18 @@ def scan_logs(
     """New scan lines of one scan run (``scan_results`` rows without their
     scan time): current versions after the marks, optionally not in the ledger."""
     rules = R.collect_rules(scan_rules)
-    versions = selected_versions(scan_rules, log_files, scan_marks, processed_files, skip_ledger)
+    versions = selected_versions(scan_rules, log_files, scan_marks, processed_files, skip_processed_files)
     return scan_versions(versions, log_lines, rules, use_regex, start, end, spark)
 
 
 def next_scan_marks(scan_rules: DataFrame, log_files: DataFrame, scan_marks: DataFrame) -> DataFrame:
     """Marks after one scan run: per system type the later of its mark and its
     latest selected file time (ledger-skipped and empty files included)."""
-    selected = modified_after(file_manifest(scan_rules, log_files), scan_marks)
+    return advanced_marks(modified_after(file_manifest(scan_rules, log_files), scan_marks), scan_marks)
+
+
+def advanced_marks(selected: DataFrame, scan_marks: DataFrame) -> DataFrame:
+    """The marks after a scan of the ``selected`` files."""
     newest = selected.groupBy("system_type").agg(F.max("modified_at").alias("newest"))
     old = scan_marks.groupBy("system_type").agg(F.max("high_water").alias("old"))
     both = old.join(newest, "system_type", "full")

@@ -1,10 +1,10 @@
 """Every job as a function of a Spark session and a folder of tables.
 
 Each function reads the tables it needs from ``root`` (see
-``runaudit.sources.tables``) and returns its result as a DataFrame without
-writing anything; the jobs that append to the tables live in
-``runaudit.plans.jobs`` and ``runaudit.streaming``. The audit-level reports
-start from a fresh ``audit_sessions`` over all stored lines.
+``runaudit.sources.tables``), leaves them as they are and returns its result as
+a DataFrame. Those named after a job of ``runaudit.plans.jobs`` run it, with a
+new folder below ``spark.checkpoint.dir`` for what it writes. The audit-level
+reports start from a fresh ``audit_sessions`` over all stored lines.
 """
 
 from __future__ import annotations
@@ -24,8 +24,11 @@ from runaudit.operators import reports as RP
 from runaudit.operators import rules as R
 from runaudit.operators import scan as S
 from runaudit.operators import session_parts as SP
+from runaudit.operators import trials as TR
 from runaudit.operators.csv_records import is_well_formed, record_json, record_timestamp
-from runaudit.plans.store import materialize
+from runaudit.plans import jobs
+from runaudit.plans.store import TableStore, new_folder
+from runaudit.sources import files as FS
 from runaudit.sources.tables import Tables
 
 # The window used by the time-range filter when none is given.
@@ -139,14 +142,17 @@ def record_to_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return Q.csv_quarantine(t.scan_rules, t.log_files, t.log_lines)
+    return jobs.quarantine_csv(spark, root, sink=new_folder(spark, "quarantine"))
 
 
-def scan_logs(spark: SparkSession, root: str, skip_ledger: bool = False, use_regex: bool = True) -> DataFrame:
-    t = Tables(spark, root)
-    return S.scan_logs(spark, t.scan_rules, t.log_files, t.log_lines, t.scan_marks, t.processed_files,
-                       skip_ledger=skip_ledger, use_regex=use_regex)
+def scan_logs(spark: SparkSession, root: str, skip_processed: bool = False, use_regex: bool = True) -> DataFrame:
+    rows = jobs.run_scan(spark, root, skip_processed, use_regex, sink=new_folder(spark, "scan"))
+    return rows.drop("scan_timestamp")
+
+
+def scan_path(spark: SparkSession, root: str, **settings) -> DataFrame:
+    """Lines of one folder or file; ``settings`` as in ``jobs.scan_path``."""
+    return jobs.scan_path(spark, root, **settings, sink=new_folder(spark, "scan-path")).drop("scan_timestamp")
 
 
 def union_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -158,14 +164,10 @@ def union_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_results_append(spark: SparkSession, root: str) -> DataFrame:
-    """The rows one default scan run appends to ``scan_results``: new scan
-    ids only, stamped with the scan time."""
-    t = Tables(spark, root)
-    new = INC.absent_from(scan_logs(spark, root), t.scan_results.select("logscan_id").distinct())
-    return new.select(
-        "logscan_id", "file_name", "line_number", "line_timestamp", "matching_line",
-        F.current_timestamp().alias("scan_timestamp"), "system_type",
-    )
+    """The rows one default scan run appends to ``scan_results``."""
+    sink = new_folder(spark, "scan")
+    jobs.run_scan(spark, root, sink=sink)
+    return _results(spark, sink)
 
 
 def apply_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -184,13 +186,17 @@ def scan_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_watermark(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return S.next_scan_marks(t.scan_rules, t.log_files, t.scan_marks)
+    """The marks that one default scan run writes."""
+    sink = new_folder(spark, "scan")
+    jobs.run_scan(spark, root, sink=sink)
+    return Tables(spark, sink).scan_marks
 
 
 def ledger_append(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return S.ledger_rows(t.scan_rules, t.log_files, t.scan_marks, t.processed_files)
+    """The base names that one scan run with the ledger on writes to it."""
+    sink = new_folder(spark, "scan")
+    jobs.run_scan(spark, root, skip_processed=True, sink=sink)
+    return Tables(spark, sink).processed_files
 
 
 def time_range(spark: SparkSession, root: str, start: dt.datetime | None = DEFAULT_WINDOW[0],
@@ -204,12 +210,7 @@ def file_integrity_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_and_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Audit rows of exactly the sessions one default scan run would store.
-
-    The scan rows are computed once and kept, since the audit reads them in
-    several branches."""
-    rows = scan_logs(spark, root).withColumn("scan_timestamp", F.current_timestamp())
-    return A.audit_sessions(materialize(rows.drop("file_modified_at")))
+    return jobs.scan_and_audit(spark, root, sink=new_folder(spark, "scan-and-audit"))
 
 
 # --- audit pieces -----------------------------------------------------------
@@ -272,27 +273,35 @@ def session_lines(spark: SparkSession, root: str, batch_size: int | None = 100)
 
 
 def audit_cursor(spark: SparkSession, root: str, batch_size: int | None = 100) -> DataFrame:
-    return INC.next_mark(oldest_pending(spark, root, batch_size), _mark(spark, root))
+    """The mark after one incremental run: the one it writes, or the present one if nothing is pending."""
+    store = TableStore(spark, root, new_folder(spark, "refresh"))
+    jobs.refresh_audit(spark, root, batch_size, sink=store.sink)
+    mark = INC.audit_mark(store.read("audit_marks"))
+    return spark.createDataFrame([mark], "scan_timestamp timestamp, logscan_id string")
 
 
 def refresh_audit(spark: SparkSession, root: str, batch_size: int | None = 100) -> DataFrame:
-    """Rows one incremental run adds (with the time they would be stamped)."""
-    t = Tables(spark, root)
-    rows = INC.refresh_rows(t.scan_results, t.audit_log, INC.audit_mark(t.audit_marks), batch_size)
-    return rows.withColumn("lastupdated", F.current_timestamp())
+    return jobs.refresh_audit(spark, root, batch_size, sink=new_folder(spark, "refresh"))
 
 
-def audit_drain(spark: SparkSession, root: str) -> DataFrame:
-    """Rows incremental runs add until nothing is pending (any batch size)."""
-    t = Tables(spark, root)
-    return INC.drain_rows(t.scan_results, t.audit_log, INC.audit_mark(t.audit_marks))
+def audit_drain(spark: SparkSession, root: str, batch_size: int | None = None) -> DataFrame:
+    """Audit rows of all pending sessions, by default in one pass; the batch size doesn't change them."""
+    return jobs.drain_audit(spark, root, batch_size, sink=new_folder(spark, "drain")).drop("lastupdated")
 
 
 def insert_if_absent(spark: SparkSession, root: str, batch_size: int | None = 100) -> DataFrame:
-    t = Tables(spark, root)
-    batch = INC.oldest_pending(INC.pending_sessions(t.scan_results, INC.audit_mark(t.audit_marks)), batch_size)
-    new = A.audit_export(A.audit_sessions(INC.session_lines(t.scan_results, batch)))
-    return INC.insert_if_absent(t.audit_log, new)
+    """The audit table after one incremental run."""
+    store = TableStore(spark, root, new_folder(spark, "refresh"))
+    jobs.refresh_audit(spark, root, batch_size, sink=store.sink)
+    return store.read("audit_log").drop("lastupdated")
+
+
+def upsert_audit(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.upsert_audit(spark, root, new_folder(spark, "upsert")).drop("lastupdated")
+
+
+def compact_scan_results(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.compact_scan_results(spark, root, new_folder(spark, "compact"))
 
 
 def orphan_audit_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -313,6 +322,18 @@ def duplicate_scan_rows(spark, root): return Q.duplicate_scan_rows(_results(spar
 def hourly_error_rate(spark, root): return RP.hourly_error_rate(_results(spark, root))
 
 
+def error_pattern_trial(spark: SparkSession, root: str, patterns: list[str] = TR.TRIAL_PATTERNS) -> DataFrame:
+    return TR.error_pattern_trial(_results(spark, root), patterns)
+
+
+def mapped_record_audit(spark: SparkSession, root: str, mapping_file: str | None = None) -> DataFrame:
+    """Audit of structured logs by the field names of a JSON file (see ``files.field_mappings``)."""
+    return A.mapped_record_audit(_results(spark, root), FS.field_mappings(spark, mapping_file))
+
+
+def unfinished_runs(spark, root): return RP.unfinished_runs(_results(spark, root))
+
+
 # --- reports over the audit ------------------------------------------------------
 
 def failed_runs(spark, root): return RP.failed_runs(_audit(spark, root))
@@ -333,3 +354,6 @@ def approx_top_errors(spark, root): return AP.top_errors(_audit(spark, root))
 def error_clusters(spark, root): return AP.error_clusters(_audit(spark, root))
 def table_load_history(spark, root): return RP.table_load_history(_audit(spark, root))
 def source_freshness(spark, root): return RP.source_freshness(_audit(spark, root))
+def task_schedule_gaps(spark, root): return RP.task_schedule_gaps(_audit(spark, root))
+def load_volume_anomalies(spark, root): return RP.load_volume_anomalies(_audit(spark, root))
+def failure_root_cause(spark, root): return LG.failure_root_cause(_audit(spark, root))

@@ -9,53 +9,62 @@ are written before the marks that point past them.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runaudit.sources.tables import RUN_ID, TABLES, read_table, table_path
+from runaudit.sources.tables import RUN_ID, SCHEMAS, TABLES, read_table, table_path
 
 
-def checkpoint_folder(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster configures, if any."""
-    folder = spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    return spark.conf.get("spark.checkpoint.dir", None)
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The folder all executors share, from ``spark.checkpoint.dir``.
 
+    Only a local session may leave that setting out; it then gets a temporary
+    folder of its own machine.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="runaudit-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    return folder.rstrip("/")
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
 
-    With a shared checkpoint folder configured (``spark.checkpoint.dir``) the
-    rows are written there, so later writes to the tables ``df`` read cannot
-    change it and a lost executor does not force recomputation from the
-    sources. Without one, the rows are persisted to executor memory and disk
-    instead (the lineage then stays, and is replayed if blocks are lost).
-    """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder:
-            spark.sparkContext.setCheckpointDir(folder)
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Name of a new folder of tables in the shared folder."""
+    return f"{checkpoint_folder(spark)}/runaudit-{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder and cut its lineage, so that
+    later writes to the tables it read cannot change it and a lost executor
+    does not force recomputation from the sources."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_folder(df.sparkSession))
+    return df.checkpoint(eager=True)
 
 
 class TableStore:
-    """Tables under one root folder, readable by ``runaudit.sources.tables``."""
+    """Tables under one root folder, readable by ``runaudit.sources.tables``.
+
+    With a ``sink``, new rows go to the tables there and ``root`` stays as it
+    is; a read returns the rows of both.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, sink: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.sink = (sink or root).rstrip("/")
 
     def read(self, name: str, schema=None) -> DataFrame:
-        return read_table(self.spark, self.root, name, schema)
+        rows = read_table(self.spark, self.root, name, schema)
+        if self.sink == self.root:
+            return rows
+        return rows.unionByName(read_table(self.spark, self.sink, name, schema))
 
     def append(self, name: str, df: DataFrame, run_id: str | None = None) -> str:
         """Publish ``df`` as one partition of table ``name``; returns its id."""
@@ -65,14 +74,15 @@ class TableStore:
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(RUN_ID)
-            .parquet(table_path(self.root, name))
+            .parquet(table_path(self.sink, name))
         )
         return run_id
 
     def read_run(self, name: str, run_id: str) -> DataFrame:
         """Only the rows one append published."""
-        df = self.spark.read.parquet(table_path(self.root, name))
-        return df.where(F.col(RUN_ID) == run_id).drop(RUN_ID)
+        schema = f"{SCHEMAS[name]}, {RUN_ID} string"
+        rows = self.spark.read.schema(schema).parquet(table_path(self.sink, name))
+        return rows.where(F.col(RUN_ID) == run_id).drop(RUN_ID)
 
     def load_from(self, source_root: str, names: list[str] | None = None) -> None:
         """Copy tables from another folder (for example single Parquet files)

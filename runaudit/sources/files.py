@@ -10,7 +10,9 @@ table gives each split its first line number.
 
 from __future__ import annotations
 
+import json
 import re
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -108,3 +110,19 @@ def read_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
         (F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_no"),
         "line",
     )
+
+
+def read_rule_file(spark: SparkSession, path: str) -> DataFrame:
+    """Scan rules from a JSON file: an array of objects with the texts
+    ``SYSTEM_TYPE``, ``KEY_WORDS`` (comma-separated) and ``LOG_FILE_PATH``."""
+    schema = "SYSTEM_TYPE string, KEY_WORDS string, LOG_FILE_PATH string"
+    rules = spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").json(path)
+    return rules.select(*(F.col(c).alias(c.lower()) for c in rules.columns))
+
+
+def field_mappings(spark: SparkSession, path: str | None = None) -> dict[str, list[str]]:
+    """Per field of a JSON log record, the keys that may hold it, from a JSON
+    file of that form; without a path, from ``record_fields.json`` beside this module."""
+    if path is None:
+        return json.loads(Path(__file__).with_name("record_fields.json").read_text())
+    return json.loads(spark.read.text(path, wholetext=True).first()["value"])

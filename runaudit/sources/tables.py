@@ -34,6 +34,9 @@ SCHEMAS = {
     "scan_rules": "system_type string, key_words string, log_file_path string",
     "scan_marks": "system_type string, high_water timestamp",
     "audit_marks": "scan_timestamp timestamp, logscan_id string, marked_at timestamp",
+    "csv_quarantine": "file_path string, record_number bigint, reason string, cell_count int, header_count int",
+    "failure_alerts": "logscan_id string, file_name string, task_name string, error_message array<string>, "
+                      "run_status string, event string, changed_at timestamp",
 }
 
 

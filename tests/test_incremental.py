@@ -6,11 +6,12 @@ import datetime as dt
 
 import pytest
 
+import example_logs
 from helpers import as_dicts, rows_by
 from runaudit.operators import incremental as INC
 from runaudit.plans import jobs
 from runaudit.plans.store import TableStore
-from runaudit.sources.tables import Tables
+from runaudit.sources.tables import TABLES, Tables
 
 UTC = dt.timezone.utc
 
@@ -125,7 +126,7 @@ def test_scan_restart_between_data_and_mark_adds_no_duplicates(spark, store, mon
 
 def test_scan_with_ledger_records_base_names(spark, store):
     before = store.read("processed_files").count()
-    jobs.run_scan(spark, store.root, skip_ledger=True, now=dt.datetime(2025, 7, 2, tzinfo=UTC))
+    jobs.run_scan(spark, store.root, skip_processed=True, now=dt.datetime(2025, 7, 2, tzinfo=UTC))
     assert store.read("processed_files").count() > before
 
 
@@ -193,3 +194,60 @@ def test_snapshot_stores_lines_once_when_it_stops_halfway(spark, tmp_path, monke
     jobs.snapshot_folders(spark, store.root, listed)
     assert sorted((r.line_no, r.line) for r in store.read("log_lines").collect()) == [(1, "one"), (2, "two")]
     assert store.read("log_files").count() == 1
+
+
+def test_jobs_write_to_a_sink_and_leave_the_root_alone(spark, tmp_path, monkeypatch):
+    root, sink = example_logs.write(spark, str(tmp_path / "root")), str(tmp_path / "sink")
+    order, real_append = [], TableStore.append
+    monkeypatch.setattr(TableStore, "append", lambda self, name, df, run_id=None: order.append(name) or real_append(self, name, df, run_id))
+    before = {name: TableStore(spark, root).read(name).count() for name in TABLES}
+    kept = jobs.run_scan(spark, root, skip_processed=True, sink=sink)
+    assert kept.count() == 4 and order == ["scan_results", "processed_files", "scan_marks"]
+    both = TableStore(spark, root, sink)
+    assert both.read("scan_results").count() == before["scan_results"] + 4
+    assert sorted(r.file_name for r in both.read("processed_files").collect()) == ["a.log", "b.txt", "c.csv"]
+    assert {r.system_type for r in both.read("scan_marks").collect()} == {"APP", "CDGC"}
+    assert jobs.run_scan(spark, root, sink=sink).count() == 0
+
+    order.clear()
+    assert jobs.drain_audit(spark, root, batch_size=2, sink=sink).count() == 5
+    assert order == ["audit_log", "audit_marks"] * 3
+    assert {r.logscan_id for r in both.read("audit_log").collect()} >= {"text", "json", "bad"}
+    assert {name: TableStore(spark, root).read(name).count() for name in TABLES} == before
+
+
+def test_scan_then_audit_in_one_job_stores_lines_marks_and_rows(spark, tmp_path):
+    root = example_logs.write(spark, str(tmp_path / "root"))
+    rows = jobs.scan_and_audit(spark, root)
+    assert sorted(r.file_name for r in rows.collect()) == ["/logs/app/a.log", "/logs/cat/c.csv"]
+    store = TableStore(spark, root)
+    assert store.read("audit_log").count() == 2 and store.read("scan_marks").count() == 2
+    assert jobs.scan_and_audit(spark, root).count() == 0
+
+
+def test_quarantined_records_are_stored_once_apart_from_scan_results(spark, tmp_path):
+    root = example_logs.write(spark, str(tmp_path / "root"))
+    lines = TableStore(spark, root).read("scan_results").count()
+    for _ in range(2):
+        assert jobs.quarantine_csv(spark, root).count() == 2
+    stored = TableStore(spark, root)
+    assert stored.read("csv_quarantine").count() == 2 and stored.read("scan_results").count() == lines
+
+
+def test_scan_of_one_folder_or_file(spark, tmp_path):
+    store = TableStore(spark, example_logs.write(spark, str(tmp_path / "root")))
+
+    def scan(path, **settings):
+        rows = jobs.scan_path(spark, store.root, path, "APP", **settings).collect()
+        return sorted((r.file_name, r.line_number) for r in rows)
+
+    a, b, c = example_logs.FILES
+    assert scan(a, keywords=("fine",)) == [(a, 3)]
+    assert store.read("scan_marks").count() == 0
+    assert scan(a, keywords=("Err", "fine"), start=dt.datetime(2025, 5, 6)) == [(a, 3), (a, 4)]
+    assert scan(c) == [(c, 1), (c, 4)]
+    assert scan("/logs/none") == []
+    assert scan("/logs/app/", keywords=("nothing", "fine")) == [(a, 3), (b, 1)]
+    assert [r.system_type for r in store.read("scan_marks").collect()] == ["APP"]
+    # the rules still take the same files, but not those before the mark
+    assert {r.system_type for r in jobs.run_scan(spark, store.root).collect()} == {"CDGC"}

@@ -7,12 +7,14 @@ import statistics
 from collections import Counter, defaultdict, deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import as_dicts
 from runaudit.operators import approx as AP
 from runaudit.operators import lineage as LG
 from runaudit.operators import reports as RP
 from runaudit.operators.audit import audit_sessions
+from runaudit.operators.ordered import preceding
 from runaudit.sources.tables import read_table
 
 
@@ -248,3 +250,61 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, mid_dir):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     for n in names:
         assert seen[n][0] == seen[n][1], n
+
+
+def test_schedule_gaps(audit):
+    df, rows = audit
+    starts = defaultdict(set)
+    for r in rows:
+        if r["task_name"] is not None and r["session_start_ts"]:
+            starts[r["task_name"]].add(r["session_start_ts"])
+    got = {r["task_name"]: r for r in as_dicts(RP.task_schedule_gaps(df))}
+    assert set(got) == {t for t, s in starts.items() if len(s) > 1}
+    for task, r in got.items():
+        times = sorted(starts[task])
+        gaps = [(b - a).total_seconds() for a, b in zip(times, times[1:])]
+        at = gaps.index(max(gaps))
+        assert (r["starts"], r["gap_start"], r["gap_end"]) == (len(times), times[at], times[at + 1])
+        assert [r["longest_gap_s"], r["median_gap_s"]] == pytest.approx([max(gaps), statistics.median(gaps)])
+
+
+def test_load_volume_anomalies(audit):
+    df, rows = audit
+    loads = defaultdict(list)
+    for r in rows:
+        if r["session_end_ts"]:
+            for table, counts in r["target_row_detail"].items():
+                loads[table].append((r["session_end_ts"], r["logscan_id"], counts["applied"]))
+    want = {}
+    for table, found in loads.items():
+        found.sort()
+        for i, (_, scan, applied) in enumerate(found[5:], 5):
+            usual = statistics.median(x[2] for x in found[max(0, i - 20):i])
+            if applied > 3 * usual or 3 * applied < usual:
+                want[scan, table] = (applied, usual)
+    got = {(r["logscan_id"], r["table_name"]): (r["applied"], r["usual_applied"]) for r in as_dicts(RP.load_volume_anomalies(df))}
+    assert want and got == want
+
+
+def test_preceding_rows_across_short_blocks(spark):
+    df = spark.range(50).withColumn("k", F.lit("x"))
+    got = preceding(df, ["k"], [F.col("id")], F.floor(F.col("id") / 7), F.col("id"), rows=3, width=4)
+    assert {r.id: r.preceding for r in got.collect()} == {i: list(range(max(0, i - 3), i)) for i in range(50)}
+
+
+def test_failures_lead_back_to_their_first_cause(spark):
+    # made-up runs: (id, reads, writes, start hour, end hour, status)
+    runs = [
+        ("a", [], ["x"], 1, 2, "Failed"), ("b", ["x"], ["y"], 3, 4, "Failed"), ("c", ["y"], ["z"], 5, 6, "Failed"),
+        ("d", ["z", "x"], ["w"], 7, 8, "Failed"), ("e", [], ["x"], 8, 9, "Success"), ("f", ["x"], [], 10, 11, "Failed"),
+        ("g", ["w"], [], 8, 9, "Failed"), ("h", ["w"], [], None, None, "Failed"), ("i", ["w"], [], 9, 9, "Success"),
+    ]
+    at = lambda hour: hour and dt.datetime(2025, 5, 5, hour)
+    df = spark.createDataFrame(
+        [(i, f"task {i}", r, w, at(s), at(e), status) for i, r, w, s, e, status in runs],
+        "logscan_id string, task_name string, source_name array<string>, target_name array<string>, "
+        "session_start_ts timestamp_ntz, session_end_ts timestamp_ntz, run_status string",
+    )
+    got = {r.logscan_id: (r.cause_id, r.root_id, r.root_task, r.steps) for r in LG.failure_root_cause(df).collect()}
+    alone = {i: (None, i, f"task {i}", 0) for i in "afgh"}
+    assert got == alone | {"b": ("a", "a", "task a", 1), "c": ("b", "a", "task a", 2), "d": ("c", "a", "task a", 3)}
