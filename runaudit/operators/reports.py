@@ -8,14 +8,13 @@ sums of ``runaudit.operators.ordered`` so a busy day or task is not one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runaudit.functions import text as X
 from runaudit.operators import line_features as LF
 from runaudit.operators.audit import run_status_code, run_status_label, session_facts
 from runaudit.operators.ordered import preceding, running
-from runaudit.operators.session_parts import session_routes
 from runaudit.plans.store import materialize
 
 
@@ -157,17 +156,17 @@ def failure_streaks(audit: DataFrame) -> DataFrame:
 def hourly_error_rate(scan_results: DataFrame) -> DataFrame:
     """Per session system type and hour of line time: lines and error lines
     (text errors for text sessions, error records for JSON sessions)."""
-    annotated = LF.annotate(scan_results)
-    timed = annotated.where(F.col("line_timestamp").isNotNull())
-    per_session_hour = timed.groupBy("logscan_id", X.hour_of(F.col("line_timestamp")).alias("hour")).agg(
+    per_session_hour = LF.annotate(scan_results).groupBy("logscan_id", X.hour_of(F.col("line_timestamp")).alias("hour")).agg(
+        F.min(LF.line_order()).alias("first"),
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("is_error"), F.lit(1))).alias("text_errors"),
-        F.count(F.when(F.col("json_error"), F.lit(1))).alias("json_errors"),
+        F.count_if("is_error").alias("text_errors"),
+        F.count_if("json_error").alias("json_errors"),
     )
-    routes = session_routes(annotated)
-    joined = per_session_hour.join(routes, "logscan_id")
-    errors = F.when(F.col("json_route"), F.col("json_errors")).otherwise(F.col("text_errors"))
-    out = joined.groupBy("system_type", "hour").agg(
+    # lines without a time count only for the session's first line
+    first = F.min("first").over(Window.partitionBy("logscan_id"))
+    typed = per_session_hour.withColumn("system_type", first["system_type"]).where(F.col("hour").isNotNull())
+    errors = F.when(LF.json_route(F.col("system_type")), F.col("json_errors")).otherwise(F.col("text_errors"))
+    out = typed.groupBy("system_type", "hour").agg(
         F.sum("lines").cast("bigint").alias("lines"), F.sum(errors).cast("bigint").alias("errors")
     )
     return out.withColumn("error_rate", F.col("errors") / F.col("lines"))

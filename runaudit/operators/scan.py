@@ -120,9 +120,15 @@ def version_lines(versions: DataFrame, log_lines: DataFrame) -> DataFrame:
 def normalize_lines(lines: DataFrame) -> DataFrame:
     """Flat lines lower-cased, banner lines (``====`` before trimming) dropped,
     a leading byte-order mark removed and white space trimmed."""
-    lower = F.lower(F.col("line"))
-    no_bom = F.regexp_replace(lower, "^" + P.BYTE_ORDER_MARK, "")
-    return lines.where(~lower.startswith(P.BANNER)).withColumn("line", X.strip(no_bom))
+    return lines.where(~is_banner(F.col("line"))).withColumn("line", normal_line(F.col("line")))
+
+
+def is_banner(line: Column) -> Column:
+    return F.lower(line).startswith(P.BANNER)
+
+
+def normal_line(line: Column) -> Column:
+    return X.strip(F.regexp_replace(F.lower(line), "^" + P.BYTE_ORDER_MARK, ""))
 
 
 def flat_scan(lines: DataFrame, rules: list[R.Rule], use_regex: bool, spark: SparkSession | None) -> DataFrame:
@@ -277,22 +283,33 @@ def listed_csv_records(scan_rules: DataFrame, log_files: DataFrame, log_lines: D
     return csv_version_records(version_lines(versions, log_lines))
 
 
+def line_counts(
+    spark: SparkSession, versions: DataFrame, log_lines: DataFrame, rules: list[R.Rule]
+) -> DataFrame:
+    """Per file version that has lines (``logscan_id``): how many it has, and
+    how many lines or records a scan keeps. No kept line is built for it."""
+    lines = version_lines(versions, log_lines)
+    line = F.col("line")
+    kept = ~F.col("is_csv") & ~is_banner(line) & R.rule_predicate(rules, normal_line(line), True, spark)
+    counts = lines.groupBy("logscan_id").agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(kept).alias("n_flat"))
+    records = csv_version_records(lines.where("is_csv")).where(C.is_well_formed(F.col("header"), F.col("cells")))
+    records = records.groupBy("logscan_id").agg(F.count(F.lit(1)).alias("n_records"))
+    return counts.join(records, "logscan_id", "left").select(
+        "logscan_id", "n_lines", (F.col("n_flat") + F.coalesce("n_records", F.lit(0))).alias("n_kept")
+    )
+
+
 def scan_report(
     spark: SparkSession, scan_rules: DataFrame, log_files: DataFrame, log_lines: DataFrame, scan_marks: DataFrame
 ) -> DataFrame:
     """Per listed file: its time, route, whether the scan selects it, and how
     many lines a default scan keeps from it."""
-    manifest = with_route_and_id(file_manifest(scan_rules, log_files))
-    marked = with_marks(manifest, scan_marks)
-    selected = F.col("high_water").isNull() | (F.col("modified_at") > F.col("high_water"))
-    kept = scan_logs(spark, scan_rules, log_files, log_lines, scan_marks, None).groupBy("logscan_id").agg(
-        F.count(F.lit(1)).alias("kept_lines")
-    )
-    out = marked.join(kept, "logscan_id", "left")
-    kept_lines = F.when(selected, F.coalesce(F.col("kept_lines"), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
-    return out.select(
-        "system_type", "file_path", "modified_at", "is_csv", selected.alias("selected"),
-        kept_lines.alias("kept_lines"), (kept_lines > 0).alias("matched"),
+    newer = F.col("high_water").isNull() | (F.col("modified_at") > F.col("high_water"))
+    files = with_marks(with_route_and_id(file_manifest(scan_rules, log_files)), scan_marks).withColumn("selected", newer)
+    counts = line_counts(spark, files.where("selected"), log_lines, R.collect_rules(scan_rules))
+    kept = F.coalesce("n_kept", F.lit(0)).cast("bigint")
+    return files.join(counts, "logscan_id", "left").select(
+        "system_type", "file_path", "modified_at", "is_csv", "selected", kept.alias("kept_lines"), (kept > 0).alias("matched")
     )
 
 
@@ -300,26 +317,16 @@ def apply_rules(spark: SparkSession, scan_rules: DataFrame, log_files: DataFrame
     """Per rule: files listed and read, lines read, and lines a scan without
     marks or ledger keeps."""
     rule_keys = ["system_type", "log_file_path"]
-    manifest = with_route_and_id(file_manifest(scan_rules, log_files))
-    per_file = log_lines.groupBy(*VERSION_KEY).agg(F.count(F.lit(1)).alias("n_lines"))
-    listed = manifest.join(per_file, VERSION_KEY, "left")
-    files = listed.groupBy(*rule_keys).agg(
-        F.count(F.lit(1)).alias("files_listed"),
-        F.count("n_lines").alias("files_read"),
-        F.coalesce(F.sum("n_lines"), F.lit(0)).alias("lines_read"),
-    )
-    rules = R.collect_rules(scan_rules)
-    kept = scan_versions(manifest, log_lines, rules, True, None, None, spark)
-    ids = manifest.select("logscan_id", *rule_keys).distinct()
-    kept_per_rule = kept.join(ids.drop("system_type"), "logscan_id").groupBy("system_type", "log_file_path").agg(
-        F.count(F.lit(1)).alias("lines_kept")
+    files = with_route_and_id(file_manifest(scan_rules, log_files))
+    counts = line_counts(spark, files, log_lines, R.collect_rules(scan_rules))
+    totals = files.join(counts, "logscan_id", "left").groupBy(*rule_keys).agg(
+        F.count(F.lit(1)).alias("files_listed"), F.count("n_lines").alias("files_read"),
+        F.sum("n_lines").alias("lines_read"), F.sum("n_kept").alias("lines_kept"),
     )
     all_rules = scan_rules.select(*rule_keys).dropDuplicates()
-    zero = F.lit(0).cast("bigint")
-    return all_rules.join(files, rule_keys, "left").join(kept_per_rule, rule_keys, "left").select(
-        *rule_keys,
-        *[F.coalesce(F.col(c), zero).cast("bigint").alias(c) for c in ["files_listed", "files_read", "lines_read", "lines_kept"]],
-    )
+    return all_rules.join(totals, rule_keys, "left").select(*rule_keys, *[
+        F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["files_listed", "files_read", "lines_read", "lines_kept"]
+    ])
 
 
 def keyword_hits(spark: SparkSession, scan_rules: DataFrame, log_files: DataFrame, log_lines: DataFrame) -> DataFrame:

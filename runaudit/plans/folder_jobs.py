@@ -24,6 +24,7 @@ from runaudit.operators import reports as RP
 from runaudit.operators import rules as R
 from runaudit.operators import scan as S
 from runaudit.operators import session_parts as SP
+from runaudit.operators import system_types as ST
 from runaudit.operators import trials as TR
 from runaudit.operators.csv_records import is_well_formed, record_json, record_timestamp
 from runaudit.plans import jobs
@@ -319,6 +320,10 @@ def audit_drift(spark: SparkSession, root: str) -> DataFrame:
 def rescanned_files(spark, root): return Q.rescanned_files(_results(spark, root))
 def late_scan_lines(spark, root): return Q.late_scan_lines(_results(spark, root))
 def duplicate_scan_rows(spark, root): return Q.duplicate_scan_rows(_results(spark, root))
+def detect_system_type(spark: SparkSession, root: str) -> DataFrame:
+    return ST.detect_system_type(_results(spark, root))
+
+
 def hourly_error_rate(spark, root): return RP.hourly_error_rate(_results(spark, root))
 
 
