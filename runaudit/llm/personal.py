@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from runaudit.llm.boosting import Boosted
 from runaudit.llm.spans import SPANS, Span, characters, overlaps, span_text
-from runaudit.llm.storage import read_table
+from runaudit.llm.storage import keep, read_table
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -28,6 +29,12 @@ CANDIDATES = {
     "number": re.compile(rb"(?<![A-Za-z0-9+(])[+(]?[0-9][\x20().0-9/-]{5,40}[0-9](?![A-Za-z0-9])"),
     "groups": re.compile(rb"(?<![A-Za-z0-9])[0-9]{2,6}(?:[\x20.-][0-9]{2,6}){1,5}(?![A-Za-z0-9])"),
 }
+SIGN = re.compile(rb"\x20?(?:@|\(at\)|\[at\])\x20?")
+#: How dates, years, amounts, versions and book numbers are written; 0 stands for any digit. They are never taken for a way to write personal data.
+ORDINARY = (
+    b"0000-00-00", b"0000-00-00 00", b"0000.00.00", b"0000/00/00", b"00-00-0000", b"00.00.0000", b"00/00/0000", b"00.00.0000 00", b"0000-0000", b"0000 - 0000",
+    b"0 000 000", b"00 000 000", b"000 000 000", b"0.000.000", b"00.000.000", b"000.000.000", b"00.0.00000", b"00-00-00-00", b"000-0-00-000000-0",
+)
 #: At most this many candidates teach the trees, and as many set the thresholds.
 EXAMPLES = 20_000
 #: From a threshold up, this share of any WINDOW held-back candidates of like score must be personal data.
@@ -77,6 +84,28 @@ def candidates(raw: bytes) -> list[Span]:
     return found
 
 
+def rewritten(kind: str, text: bytes) -> list[bytes]:
+    """Personal data that a pattern found, written in ways that the patterns miss."""
+    if kind == "email":
+        return [text.replace(b"@", sign) for sign in (b" (at) ", b"(at)", b" [at] ", b"[at]", b" @ ")]
+    digits = b"".join(DIGITS.findall(text))
+    if kind == "card":
+        return [b".".join(digits[i : i + 4] for i in range(0, len(digits), 4))]
+    if kind == "phone":
+        a, b, c, d = digits[-10:-7], digits[-7:-4], digits[-4:], digits[-6:-4]
+        more = [b"(%s) %s-%s" % (a, b, c), *(sign.join((a, b, c)) for sign in (b"-", b".", b" ")), *(sign.join((a, d, c)) for sign in (b"-", b" "))]
+        return [text[1:], *(more if len(digits) >= 10 else [])]
+    return []
+
+
+def form(kind: str, text: bytes) -> bytes:
+    """How a candidate is written, if that alone leaves open whether it is personal data; else nothing."""
+    if kind == "address":
+        return b"@" if any(emails(SIGN.sub(b"@", text))) else b""
+    digits, shape = b"".join(DIGITS.findall(text)), re.sub(rb"[0-9]", b"0", text)
+    return b"" if text.isdigit() or shape in ORDINARY or len(digits) >= 16 and not luhn(digits) else shape
+
+
 def features(raw: bytes, span: Span) -> list[int]:
     """Numbers from 0 to 63 that describe a candidate's format and what stands around it."""
     kind, start, end = span
@@ -88,30 +117,58 @@ def features(raw: bytes, span: Span) -> list[int]:
     values = [
         list(CANDIDATES).index(kind), len(text), sum(groups), len(groups), max(groups), min(groups), groups[0], groups[-1],
         text.count(b"."), text.count(b"-"), text.count(b" "), text.count(b"("), sum(map(str.isalpha, text.decode(errors="replace"))),
-        text.count(b"."), len(set(text)), around(before[-1:]), around(after), len(word[0]), int(word[0][-1:] in (b":", b"=")),
+        int(sum(groups) >= 16 and luhn(b"".join(DIGITS.findall(text)))), len(set(text)), around(before[-1:]), around(after), len(word[0]), int(word[0][-1:] in (b":", b"=")),
     ]
     return [min(v, 63) for v in values]
 
 
+def labelled(raw: bytes) -> Iterator[tuple[int, list[int], bool, bytes, bytes]]:
+    """A text's candidates as (kind, features, personal, form, place).
+
+    Those that a pattern finds are personal data, and so is each of them rewritten
+    in its place; only the latter have a form then. The others count as clean, with
+    their form.
+    """
+    base = known(raw)
+    row = lambda raw, s, y, how: (list(CANDIDATES).index(s[0]), features(raw, s), y, how, raw[max(0, s[1] - 24) : s[2]])
+    for s in candidates(raw):
+        found = overlaps(s, base)
+        yield row(raw, s, found, b"" if found else form(s[0], raw[s[1] : s[2]]))
+    for kind, start, end in base:
+        before, after = raw[max(0, start - 24) : start], raw[end : end + 24]
+        for text in rewritten(kind, raw[start:end]):
+            new, last = before + text + after, len(before) + len(text)
+            for s in candidates(new):
+                if s[1] <= len(before) and s[2] >= last and (how := form(s[0], new[s[1] : s[2]])):
+                    yield row(new, s, True, how)
+
+
 def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The candidates of all texts, labelled by whether a pattern finds personal data there."""
+    """The labelled candidates of all texts."""
     for batch in batches:
-        rows = []
-        for text in batch["text"]:
-            raw = (text or "").encode()
-            if found := candidates(raw):
-                base = known(raw)
-                rows += [(list(CANDIDATES).index(s[0]), features(raw, s), overlaps(s, base), raw[max(0, s[1] - 24) : s[2]]) for s in found]
-        yield pd.DataFrame(rows, columns=["kind", "x", "y", "place"])
+        yield pd.DataFrame([x for text in batch["text"] for x in labelled((text or "").encode())], columns=["kind", "x", "y", "form", "place"])
+
+
+def common_knowledge() -> pd.DataFrame:
+    """Examples from invented texts, so that a corpus with few of its own, or none, is judged too."""
+    rng = random.Random(1)
+    fill = lambda shape: re.sub("0", lambda _: str(rng.randrange(10)), shape)
+    texts = []
+    for i in range(60):
+        card = fill("4" + "0" * 14)
+        card += next(d for d in "0123456789" if luhn((card + d).encode()))
+        word = rng.choice(["call", "at", "phone:", "or", "is", "und", "de", "(", "\n", "no.", "="])
+        texts += [f"the {word} +1 ({fill('000')}) 555-{fill('0000')} and", f"{word} {rng.choice(['jo', 'ann.lee', 'info', 'k_b'])}{i}@{rng.choice(['mail.', ''])}example.com for", f"{word} {card} on"]
+        texts += [f"{word} {fill(shape.decode())} {rng.choice(['they', 'and', 'pieces'])}" for shape in ORDINARY]
+        texts += [f"{word} {fill('0' * rng.randrange(7, 20))} of", f"{word} two @ {fill('00')} each", f"{word} root@host{i} is", f"thanks @ann{i} and x @ home"]
+    return next(examples(iter([pd.DataFrame({"text": texts})])))
 
 
 class Judge:
     """Boosted trees with a threshold for each kind of candidate."""
 
     def __init__(self, kind: np.ndarray, x: np.ndarray, y: np.ndarray):
-        self.trees, self.least = None, {}
-        if len(x) < 20:
-            return
+        self.least = {}
         self.trees = Boosted(x[::2], y[::2])
         score, kind, y = self.trees.predict(x[1::2]), kind[1::2], y[1::2]
         for k, name in enumerate(CANDIDATES):
@@ -119,7 +176,7 @@ class Judge:
             score_k, right = score[kind == k][order], np.convolve(y[kind == k][order], np.ones(WINDOW), "valid")
             wrong = np.flatnonzero(right < PRECISION * WINDOW)
             last = wrong[0] - 1 if len(wrong) else len(order) - 1
-            if len(order) >= WINDOW and last >= 0 and score_k[last] > score_k[-1]:
+            if last >= 0 and score_k[last] > score_k[-1]:
                 self.least[name] = float(score_k[last])
 
     def select(self, raw: bytes, base: list[Span]) -> list[Span]:
@@ -135,12 +192,25 @@ class Judge:
         return sorted(chosen, key=lambda s: s[1])
 
 
+def drawn(docs: DataFrame) -> pd.DataFrame:
+    """Common knowledge and 2 * EXAMPLES candidates at most, those with the smallest hashes of their own and the preceding text.
+
+    Clean-looking candidates are left out if personal data can be written like
+    them: no pattern finds it there, however often it occurs.
+    """
+    rows = keep(docs.select("text").mapInPandas(examples, "kind int, x array<int>, y boolean, form binary, place binary"))
+    own = common_knowledge()
+    forms = docs.sparkSession.createDataFrame([(bytes(f),) for f in sorted({*own["form"][own["y"]]} - {b""})], "form binary")
+    forms = rows.where("y and length(form) > 0").select("form").union(forms).distinct()
+    rows = rows.where("y").union(rows.where("not y").join(forms, "form", "left_anti").select(rows.columns))
+    rows = rows.orderBy(F.xxhash64("place", "kind"), "place", "kind", "x", "y").limit(2 * EXAMPLES).toPandas()
+    return pd.concat([rows, own[own["y"] | ~own["form"].isin(own["form"][own["y"] & (own["form"] != b"")])]])
+
+
 def learn(docs: DataFrame) -> Judge:
-    """Fit the trees to 2 * EXAMPLES candidates at most, those with the smallest hashes of their own and the preceding text."""
-    rows = docs.select("text").mapInPandas(examples, "kind int, x array<int>, y boolean, place binary")
-    rows = rows.orderBy(F.xxhash64("place", "kind"), "place", "kind", "x", "y").limit(2 * EXAMPLES).drop("place").toPandas()
-    x = np.array(rows["x"].tolist(), int)
-    return Judge(rows["kind"].to_numpy(), x, rows["y"].to_numpy(float))
+    """Fit the trees to what is drawn from all texts."""
+    rows = drawn(docs)
+    return Judge(rows["kind"].to_numpy(int), np.array(rows["x"].tolist(), int), rows["y"].to_numpy(float))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -51,6 +51,24 @@ def test_known_patterns_same_as_plain_version(spark):
     assert got[0].text and "[email]" in next(r.clean for r in got if r.doc_id == 0)
 
 
+def test_common_formats_that_no_pattern_finds(spark):
+    # invented people and numbers
+    rng = random.Random(9)
+    n = lambda k: "".join(rng.choices("0123456789", k=k))
+    missed = {
+        "phone": lambda i: f"({n(3)}) 555-{n(4)}", "dashes": lambda i: f"{n(3)}-555-{n(4)}", "no plus": lambda i: f"1 ({n(3)}) 555-{n(4)}",
+        "at": lambda i: f"ann{i} (at) example.com", "id": lambda i: f"{n(3)}-{n(2)}-{n(4)}",
+    }
+    clean = {"date": lambda i: f"20{n(2)}-0{i % 9 + 1}-1{n(1)}", "amount": lambda i: f"{i % 9 + 1} {n(3)} {n(3)}", "number": lambda i: n(11), "price": lambda i: f"two @ {n(2)}"}
+    usual = [("usual", f"ask +1 ({n(3)}) 555-{n(4)} or ann{i}@example.com today", "") for i in range(100)]
+    for share in (usual, []):
+        rows = share + [(k, f"ask {x} today", x) for k, make in (missed | clean).items() for i in range(400 if share else 2) for x in [make(i)]]
+        got = P.find_personal_data(spark.createDataFrame(rows, "kind string, text string, part string")).collect()
+        for kind in (*missed, *clean):
+            found = [any(r.text[s.start : s.end] == r.part for s in r.personal.spans) for r in got if r.kind == kind]
+            assert np.mean(found) >= 0.95 if kind in missed else np.mean(found) <= 0.02, (kind, np.mean(found))
+
+
 def test_empty_table(spark):
     assert P.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
