@@ -193,12 +193,12 @@ class Judge:
 
 
 def drawn(docs: DataFrame) -> pd.DataFrame:
-    """Common knowledge and 2 * EXAMPLES candidates at most, those with the smallest hashes of their own and the preceding text.
+    """Common knowledge and 2 * EXAMPLES different candidates at most, those with the smallest hashes of their own and the preceding text.
 
     Clean-looking candidates are left out if personal data can be written like
     them: no pattern finds it there, however often it occurs.
     """
-    rows = keep(docs.select("text").mapInPandas(examples, "kind int, x array<int>, y boolean, form binary, place binary"))
+    rows = keep(docs.select("text").mapInPandas(examples, "kind int, x array<int>, y boolean, form binary, place binary").distinct())
     own = common_knowledge()
     forms = docs.sparkSession.createDataFrame([(bytes(f),) for f in sorted({*own["form"][own["y"]]} - {b""})], "form binary")
     forms = rows.where("y and length(form) > 0").select("form").union(forms).distinct()

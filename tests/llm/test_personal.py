@@ -69,6 +69,13 @@ def test_common_formats_that_no_pattern_finds(spark):
             assert np.mean(found) >= 0.95 if kind in missed else np.mean(found) <= 0.02, (kind, np.mean(found))
 
 
+def test_copies_of_a_passage_teach_once(spark):
+    # an invented order number
+    drawn = P.drawn(spark.createDataFrame([("about order 1234567890 of today",)] * 500 + [("see 2031-10-12",)], "text string"))
+    own = len(P.drawn(spark.createDataFrame([], "text string")))
+    assert len(drawn) == own + 3  # the order number, and the date as number and as groups
+
+
 def test_empty_table(spark):
     assert P.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
