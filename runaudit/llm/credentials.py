@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from functools import lru_cache
+from math import log10
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -19,8 +23,11 @@ ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 NAMES = (b"passw", b"secret", b"token", b"api")
 ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 HEX = bytes(1 if chr(b) in "0123456789abcdef" else 0 for b in range(256))
-#: A string that may be a secret: long, and with a digit.
-CANDIDATE = re.compile(rb"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+#: Strings that may be secrets: the values after any name or quote, and whole strings with the signs of equality in them.
+VALUE = re.compile(rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{8,}+={0,2}+")
+WHOLE = re.compile(rb"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}+")
+#: What words, names made of words, and numbers look like.
+ORDINARY = re.compile(rb"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++|[+/_=-])++")
 #: Formats keep hexadecimal digits, other small letters, capitals and signs apart.
 FORMAT = bytes(
     ord("x") if chr(b) in "0123456789abcdef" else ord("l") if chr(b).islower() else ord("U") if chr(b).isupper() else ord("_") for b in range(128)
@@ -29,6 +36,8 @@ FORMAT = bytes(
 EXAMPLES = 1000
 #: A candidate must be as likely as all but this share of the known secrets held back.
 MISSED = 0.05
+#: What looks ordinary must be so many times likelier as a secret than as an ordinary string.
+ODDS = 1000
 
 
 def known(raw: bytes) -> list[tuple[Span, bytes]]:
@@ -59,33 +68,62 @@ def known_formats(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: sorted({f"{span[0]} {shape(secret)} {secret.decode()}" for span, secret in known((t or "").encode())}))
 
 
+def ordinary(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of each batch's different ordinary strings, the 2 * EXAMPLES with the smallest hashes."""
+    for batch in batches:
+        found: set[bytes] = set()
+        for text in batch["text"]:
+            found.update(VALUE.findall((text or "").encode()))
+        chosen = []
+        for hashed, word in sorted((crc32(w), w) for w in found):
+            if ORDINARY.fullmatch(word):
+                chosen.append((hashed, word.decode()))
+                if len(chosen) == 2 * EXAMPLES:
+                    break
+        yield pd.DataFrame(chosen, columns=["hash", "word"])
+
+
 class Formats:
-    """For each kind an automaton of its formats, and the least likelihood to accept."""
+    """For each kind an automaton of its formats, and the least likelihood to accept; and one of ordinary strings."""
 
-    def __init__(self, examples: dict[str, list[str]]):
+    def __init__(self, examples: dict[str, list[str]], words: list[str]):
         self.kinds = {}
+        self.words = Automaton(words) if words else None
         for kind, formats in examples.items():
-            if len(formats) >= 20:
+            if formats:
                 automaton = Automaton(formats[::2])
-                self.kinds[kind] = automaton, float(np.quantile([automaton.score(f) for f in formats[1::2]], MISSED))
+                self.kinds[kind] = automaton, float(np.quantile([automaton.score(f) for f in formats[1::2] or formats], MISSED))
 
     def accept(self, secret: bytes) -> bool:
         form = shape(secret)
-        return any(automaton.score(form) >= least for automaton, least in self.kinds.values())
+        scores = [score for automaton, least in self.kinds.values() if (score := automaton.score(form)) >= least]
+        if not scores or not self.words or not ORDINARY.fullmatch(secret):
+            return bool(scores)
+        return (max(scores) - self.words.score(form)) * (len(form) + 1) >= log10(ODDS)
+
+    def select(self, raw: bytes, base: list[Span], accept) -> list[Span]:
+        """The accepted strings that overlap none of ``base``: values, and whole strings without an accepted value."""
+        values = [("format", *m.span()) for m in VALUE.finditer(raw) if accept(m[0])]
+        values = [span for span in values if not overlaps(span, base)]
+        whole = [("format", *m.span()) for m in WHOLE.finditer(raw) if b"=" in m[0] and accept(m[0])]
+        return values + [span for span in whole if not overlaps(span, base + values)]
 
 
 def learn(docs: DataFrame) -> Formats:
     """Learn formats from the secrets that the patterns label in all texts.
 
     Of the different secrets of each kind, the 2 * EXAMPLES with the smallest
-    hashes are used: half of them to learn from, half to set the threshold.
+    hashes are used: half of them to learn from, half to set the threshold. As
+    many different ordinary strings show what is no secret.
     """
     labelled = keep(docs.select(F.explode(known_formats("text")).alias("s")).distinct())
     examples = {}
     for kind in KINDS:
         rows = labelled.where(F.col("s").startswith(kind + " ")).orderBy(F.xxhash64("s"), "s").limit(2 * EXAMPLES).collect()
         examples[kind] = [r.s.split(" ")[1] for r in rows]
-    return Formats(examples)
+    words = docs.select("text").mapInPandas(ordinary, "hash long, word string").distinct()
+    words = words.orderBy("hash", "word").limit(2 * EXAMPLES).collect()
+    return Formats(examples, [shape(r.word.encode()) for r in words])
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -98,14 +136,16 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """
     formats = docs.sparkSession.sparkContext.broadcast(learn(docs))
 
-    def scan(text: str | None) -> tuple[list[Span], list[Span]]:
-        raw = (text or "").encode()
-        base = [span for span, _ in known(raw)]
-        more = [("format", *m.span()) for m in CANDIDATE.finditer(raw) if formats.value.accept(m[0])]
-        more = [span for span in more if not overlaps(span, base)]
-        return characters(raw, base), characters(raw, sorted(base + more, key=lambda s: s[1]))
+    def scan(texts: pd.Series) -> pd.DataFrame:
+        accept, rows = lru_cache(1 << 16)(formats.value.accept), []
+        for text in texts:
+            raw = (text or "").encode()
+            base = [span for span, _ in known(raw)]
+            more = formats.value.select(raw, base, accept)
+            rows.append((characters(raw, base), characters(raw, sorted(base + more, key=lambda s: s[1]))))
+        return pd.DataFrame(rows, columns=["base", "spans"])
 
-    found = F.pandas_udf(lambda texts: pd.DataFrame(map(scan, texts), columns=["base", "spans"]), StructType().add("base", SPANS).add("spans", SPANS))
+    found = F.pandas_udf(scan, StructType().add("base", SPANS).add("spans", SPANS))
     return docs.alias("d").select("d.*", found("d.text").alias("secrets"))
 
 
