@@ -10,13 +10,14 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from runaudit.llm.automata import Automaton
-from runaudit.llm.spans import SPANS, Span, characters, overlaps, span_text
-from runaudit.llm.storage import keep, read_table
+from runaudit.llm.spans import SPANS, Covered, Span, characters, span_text
+from runaudit.llm.storage import keep, read_table, sample
 
 KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)""")
@@ -64,8 +65,12 @@ def shape(secret: bytes) -> str:
 
 @F.pandas_udf(ArrayType(StringType()))
 def known_formats(texts: pd.Series) -> pd.Series:
-    """``kind format`` of each secret that the patterns find."""
-    return texts.map(lambda t: sorted({f"{span[0]} {shape(secret)} {secret.decode()}" for span, secret in known((t or "").encode())}))
+    """Kind, format and hash of each secret that the patterns find."""
+
+    def line(kind: str, secret: bytes) -> str:
+        return f"{kind} {shape(secret)} {xxhash.xxh64_intdigest(f'{kind} {shape(secret)} {secret.decode()}', 42)}"
+
+    return texts.map(lambda t: sorted({line(span[0], secret) for span, secret in known((t or "").encode())}))
 
 
 def ordinary(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -104,9 +109,11 @@ class Formats:
     def select(self, raw: bytes, base: list[Span], accept) -> list[Span]:
         """The accepted strings that overlap none of ``base``: values, and whole strings without an accepted value."""
         values = [("format", *m.span()) for m in VALUE.finditer(raw) if accept(m[0])]
-        values = [span for span in values if not overlaps(span, base)]
+        covered = Covered(base)
+        values = [span for span in values if not covered.overlaps(span)]
         whole = [("format", *m.span()) for m in WHOLE.finditer(raw) if b"=" in m[0] and accept(m[0])]
-        return values + [span for span in whole if not overlaps(span, base + values)]
+        covered = Covered(base + values)
+        return values + [span for span in whole if not covered.overlaps(span)]
 
 
 def learn(docs: DataFrame) -> Formats:
@@ -119,11 +126,11 @@ def learn(docs: DataFrame) -> Formats:
     labelled = keep(docs.select(F.explode(known_formats("text")).alias("s")).distinct())
     examples = {}
     for kind in KINDS:
-        rows = labelled.where(F.col("s").startswith(kind + " ")).orderBy(F.xxhash64("s"), "s").limit(2 * EXAMPLES).collect()
-        examples[kind] = [r.s.split(" ")[1] for r in rows]
-    words = docs.select("text").mapInPandas(ordinary, "hash long, word string").distinct()
-    words = words.orderBy("hash", "word").limit(2 * EXAMPLES).collect()
-    return Formats(examples, [shape(r.word.encode()) for r in words])
+        rows = sample(labelled.where(F.col("s").startswith(kind + " ")), f"pmod(cast(split(s, ' ')[2] as double) / {1 << 64}D + 0.5D, 1D)", ["s"], 2 * EXAMPLES)
+        examples[kind] = [s.split(" ")[1] for s in rows["s"]]
+    words = keep(docs.select("text").mapInPandas(ordinary, "hash long, word string").distinct())
+    words = sample(words, "hash / 4294967296D", ["word"], 2 * EXAMPLES)
+    return Formats(examples, [shape(word.encode()) for word in words["word"]])
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runaudit.llm.boosting import Boosted
-from runaudit.llm.spans import SPANS, Span, characters, overlaps, span_text
-from runaudit.llm.storage import keep, read_table
+from runaudit.llm.spans import SPANS, Covered, Span, characters, span_text
+from runaudit.llm.storage import keep, read_table, sample
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -53,10 +54,11 @@ def emails(raw: bytes) -> Iterator[Span]:
     while sign >= 0:
         name = start + len(raw[start:sign].rstrip(LOCAL))
         domain = DOMAIN.match(raw, sign + 1)
+        start = sign + 1
         if domain and name < sign:
             yield "email", name, domain.end()
             start = domain.end()
-        sign = raw.find(b"@", max(sign + 1, start))
+        sign = raw.find(b"@", start)
 
 
 def known(raw: bytes) -> list[Span]:
@@ -123,16 +125,18 @@ def features(raw: bytes, span: Span) -> list[int]:
 
 
 def labelled(raw: bytes) -> Iterator[tuple[int, list[int], bool, bytes, bytes]]:
-    """A text's candidates as (kind, features, personal, form, place).
+    """A text's candidates as (kind, features, personal, form, hash of the place).
 
     Those that a pattern finds are personal data, and so is each of them rewritten
     in its place; only the latter have a form then. The others count as clean, with
     their form.
     """
     base = known(raw)
-    row = lambda raw, s, y, how: (list(CANDIDATES).index(s[0]), features(raw, s), y, how, raw[max(0, s[1] - 24) : s[2]])
+    place = lambda raw, s: blake2b(raw[max(0, s[1] - 24) : s[2]], digest_size=8).digest()
+    row = lambda raw, s, y, how: (list(CANDIDATES).index(s[0]), features(raw, s), y, how, place(raw, s))
+    covered = Covered(base)
     for s in candidates(raw):
-        found = overlaps(s, base)
+        found = covered.overlaps(s)
         yield row(raw, s, found, b"" if found else form(s[0], raw[s[1] : s[2]]))
     for kind, start, end in base:
         before, after = raw[max(0, start - 24) : start], raw[end : end + 24]
@@ -181,15 +185,17 @@ class Judge:
 
     def select(self, raw: bytes, base: list[Span]) -> list[Span]:
         """The best of the candidates above their thresholds; none overlaps another or ``base``."""
-        found = [s for s in candidates(raw) if s[0] in self.least and not overlaps(s, base)]
+        covered = Covered(base)
+        found = [s for s in candidates(raw) if s[0] in self.least and not covered.overlaps(s)]
         if not found:
             return []
         score = self.trees.predict(np.array([features(raw, s) for s in found]))
         chosen: list[Span] = []
         for i in np.argsort(-score, kind="stable"):
-            if score[i] >= self.least[found[i][0]] and not overlaps(found[i], chosen):
+            if score[i] >= self.least[found[i][0]] and not covered.overlaps(found[i]):
                 chosen.append(found[i])
-        return sorted(chosen, key=lambda s: s[1])
+                covered.add(found[i])
+        return sorted(chosen, key=lambda s: (list(CANDIDATES).index(s[0]), s[1]))
 
 
 def drawn(docs: DataFrame) -> pd.DataFrame:
@@ -203,7 +209,7 @@ def drawn(docs: DataFrame) -> pd.DataFrame:
     forms = docs.sparkSession.createDataFrame([(bytes(f),) for f in sorted({*own["form"][own["y"]]} - {b""})], "form binary")
     forms = rows.where("y and length(form) > 0").select("form").union(forms).distinct()
     rows = rows.where("y").union(rows.where("not y").join(forms, "form", "left_anti").select(rows.columns))
-    rows = rows.orderBy(F.xxhash64("place", "kind"), "place", "kind", "x", "y").limit(2 * EXAMPLES).toPandas()
+    rows = sample(rows, f"xxhash64(place, kind) / {1 << 64}D + 0.5D", ["place", "kind", "x", "y"], 2 * EXAMPLES)
     return pd.concat([rows, own[own["y"] | ~own["form"].isin(own["form"][own["y"] & (own["form"] != b"")])]])
 
 
@@ -218,7 +224,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     ``base`` has the spans of the patterns, by kind and start. ``spans`` adds
     candidates that look like them, of the kinds ``address``, ``number`` and
-    ``groups``. Spans are in characters. Null and empty texts have none; repeated
+    ``groups``, likewise by kind and start. Spans are in characters. Null and empty texts have none; repeated
     rows get the same spans.
     """
     judge = docs.sparkSession.sparkContext.broadcast(learn(docs))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 #: Of a kind, from a character to the one after its last.
@@ -25,5 +27,25 @@ def span_text(column: str) -> str:
     return f"array_join(transform({column}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
 
-def overlaps(span: Span, others: list[Span]) -> bool:
-    return any(span[1] < end and start < span[2] for _, start, end in others)
+class Covered:
+    """The parts of a text that spans cover, as ranges in order that do not overlap."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for _, start, end in sorted(spans, key=lambda s: s[1]):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def overlaps(self, span: Span) -> bool:
+        before = bisect_left(self.starts, span[2])
+        return before > 0 and self.ends[before - 1] > span[1]
+
+    def add(self, span: Span) -> None:
+        """Cover a span that overlaps nothing covered so far."""
+        at = bisect_left(self.starts, span[2])
+        self.starts.insert(at, span[1])
+        self.ends.insert(at, span[2])

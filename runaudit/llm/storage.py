@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,5 +35,16 @@ def keep(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sample(rows: DataFrame, share: str, order: list[str], most: int) -> pd.DataFrame:
+    """The first ``most`` of ``rows`` by ``share``, then ``order``.
+
+    ``share`` is SQL for a hash of the row as a number from 0 to 1. Rows far beyond the
+    last one wanted are left out first, so that all tasks together send a few times
+    ``most`` rows to the driver, however many there are.
+    """
+    bound = 4 * most / max(rows.count(), 1)
+    return rows.withColumn("share", F.expr(share)).where(F.col("share") <= bound).orderBy("share", *order).limit(most).drop("share").toArrow().to_pandas()
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")

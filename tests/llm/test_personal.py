@@ -2,12 +2,14 @@
 
 import random
 import re
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from runaudit.llm import personal as P
 from runaudit.llm.boosting import Boosted
+from runaudit.llm.storage import sample
 
 
 def plain(text):
@@ -76,6 +78,35 @@ def test_copies_of_a_passage_teach_once(spark):
     assert len(drawn) == own + 3  # the order number, and the date as number and as groups
 
 
+def test_long_texts_full_of_matches():
+    # invented people
+    rng = random.Random(2)
+    parts = (f"call +1 ({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)} or 724-555-{i % 9000 + 1000}, a{i}@example.com, @ann" for i in range(30_000))
+    raw = ", ".join(parts).encode()
+    began = time.process_time()
+    judge = P.Judge.__new__(P.Judge)
+    judge.least, judge.trees = dict.fromkeys(P.CANDIDATES, 0.0), type("Sure", (), {"predict": lambda self, x: np.ones(len(x))})()
+    base = P.known(raw)
+    assert len(base) == 60_000 and len(judge.select(raw, base)) >= 30_000
+    assert time.process_time() - began < 30
+
+
+def test_spans_by_kind_then_start(spark):
+    # invented people and numbers
+    made = [(f"ask ann{i} (at) example.com, ({200 + i}) 555-{1000 + i} or bob{i} (at) example.com, ({300 + i}) 555-{2000 + i}",) for i in range(300)]
+    for row in P.find_personal_data(spark.createDataFrame(made, "text string")).collect():
+        spans = [(list(P.CANDIDATES).index(s.kind), s.start) for s in row.personal.spans]
+        assert len(spans) >= 3 and spans == sorted(spans)
+
+
+def test_tasks_send_few_rows_to_the_driver(spark):
+    rows = spark.range(0, 400_000, 1, 200).selectExpr("id", "id % 7 x")
+    chosen = sample(rows, "shiftrightunsigned(xxhash64(id), 11) / 9007199254740992D", ["id"], 500)
+    want = rows.orderBy(F.expr("shiftrightunsigned(xxhash64(id), 11)"), "id").limit(500).collect()
+    assert chosen["id"].tolist() == [r.id for r in want]
+    assert len(sample(rows.limit(3), "0.5D", ["id"], 500)) == 3 and len(sample(rows.limit(0), "0.5D", ["id"], 500)) == 0
+
+
 def test_empty_table(spark):
     assert P.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
