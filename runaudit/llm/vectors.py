@@ -106,8 +106,8 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     at least ``cosine``. ``n_links`` counts the other rows linked to a row, and
     ``component_id`` is the smallest vec_id reachable over links, itself included.
     Vectors that are null, empty or zero, have null or non-finite components or
-    no label have no links. Rows that repeat a vec_id are rows of their own.
-    Vectors without a vec_id link only to equal ones. Other columns are ignored.
+    no label have no links. Rows that repeat a vec_id are rows of their own, with
+    links of their own, and so are those without a vec_id. Other columns are ignored.
     """
     values = F.expr("transform(embedding, x -> cast(x as double))")
     usable = F.expr("""label is not null and size(v) > 0 and forall(v, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))
@@ -116,10 +116,10 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     rows = keep(rows.withColumn("k", F.expr("if(usable, struct(xxhash64(label, v) as a, xxhash64(v, label, 1) as b), null)")))
     # equal vectors are one from here on
     reps = rows.where("usable").groupBy("k.a", "k.b").agg(
-        F.min("vec_id").alias("rep"), F.count("*").alias("n"), F.any_value("label").alias("label"), F.any_value("v").alias("v"))
+        F.min("vec_id").alias("lowest"), F.count("*").alias("n"), F.any_value("label").alias("label"), F.any_value("v").alias("v"))
     turn = F.pandas_udf(turned, "array<double>")
-    reps = keep(reps.withColumn("turned", turn("v")).drop("v"))
-    visits = reps.where("rep is not null").withColumn("strips", strips(cosine)("turned"))
+    reps = keep(reps.withColumn("turned", turn("v")).withColumn("rep", F.monotonically_increasing_id()).drop("v"))
+    visits = reps.withColumn("strips", strips(cosine)("turned"))
     visits = visits.selectExpr("rep", "n", "label", "turned", "posexplode(strips) (block, strip)")
     visits = visits.selectExpr("*", "explode(array(true, false)) home")
     visits = visits.withColumn("tile", F.expr("xxhash64(label, size(turned), block, if(home, strip, strip + 1))"))
@@ -128,9 +128,11 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     compare = compared(cosine)
     found = keep(parts.groupBy("g").applyInPandas(lambda part: compare(part), "a long, b long, links long"))
     links = found.groupBy(F.col("a").alias("rep")).agg(F.sum("links").alias("links"))
-    joined = reps.select("a", "b", "rep", "n").join(links, "rep", "left")
+    joined = reps.select("a", "b", "rep", "lowest", "n").join(links, "rep", "left")
     joined = joined.join(components(found.select("a", "b")).withColumnRenamed("node", "rep"), "rep", "left")
-    joined = keep(joined.selectExpr("a", "b", "coalesce(links, 0) + n - 1 n_links", "coalesce(component, rep) component"))
+    joined = keep(joined.selectExpr("a", "b", "coalesce(links, 0) + n - 1 n_links", "coalesce(component, rep) group", "lowest"))
+    lowest = joined.groupBy("group").agg(F.min("lowest").alias("component"))
+    joined = joined.drop("lowest").join(lowest, "group")
     rows = rows.selectExpr("vec_id", "k.a", "k.b").join(joined, ["a", "b"], "left")
     return rows.selectExpr("vec_id", "coalesce(n_links, 0L) n_links", "coalesce(component, vec_id) component_id")
 

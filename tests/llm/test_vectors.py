@@ -42,6 +42,9 @@ def test_same_as_comparing_all_pairs(spark, monkeypatch, size, tile):
 def test_odd_rows(spark):
     schema = "vec_id long, embedding array<float>, label int"
     assert V.near_vectors(spark.createDataFrame([], schema)).count() == 0
+    rows = [(7, [1.0, 0.0], 1), (7, [0.0, 1.0], 1), (9, [0.05, 1.0], 1), (7, [-1.0, 0.0], 1)]
+    got = [(r.vec_id, r.n_links, r.component_id) for r in V.near_vectors(spark.createDataFrame(rows, schema)).collect()]
+    assert sorted(got) == [(7, 0, 7), (7, 0, 7), (7, 1, 7), (9, 1, 7)]  # one id, several vectors
     rows = [(None, [1.0, 0.0], 1), (4, [1.0, 0.0], 1), (4, [1.0, 0.0], 1), (None, [0.0, 1.0], 1)]
     got = [(r.vec_id, r.n_links, r.component_id) for r in V.near_vectors(spark.createDataFrame(rows, schema)).collect()]
     assert sorted(got, key=str) == [(4, 2, 4), (4, 2, 4), (None, 0, None), (None, 2, 4)]
