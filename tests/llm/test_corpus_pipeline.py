@@ -45,12 +45,27 @@ def test_each_stage_does_its_part(stages):
     assert {r.doc_id for r in single} <= {r.doc_id for r in lines} and len({r.text for r in single}) == len(single)
     words = lambda rows: Counter([r.source for r in rows for _ in r.text.split()])
     before, after = words(single), words(mixed)
-    assert sum(before.values()) == pytest.approx(sum(after.values()), abs=5)
-    assert after["s1"] == pytest.approx(2 * after["s0"], abs=3)
+    # documents are drawn whole, so each source ends within half a document of its target
+    assert {r.doc_id: r.text for r in mixed}.items() <= {r.doc_id: r.text for r in single}.items()
+    assert max(Counter(r.doc_id for r in mixed).values()) <= 3
+    half = max(len(r.text.split()) for r in single) / 2 + 1
+    assert sum(before.values()) == pytest.approx(sum(after.values()), abs=half * len(before))
+    assert after["s1"] == pytest.approx(2 * after["s0"], abs=3 * half)
     model = pieces.Pieces(pieces.model_path())
     assert Counter(model.decode(r.pieces) for r in encoded) == Counter(r.text for r in mixed)
 
 
+def test_files_hold_one_shard(spark):
+    docs = spark.createDataFrame(made_up()[:160], COLUMNS).where("doc_id is not null")
+    dealt = corpus_pipeline.mixing.mix_sources(docs, carry=["doc_id"], shards=corpus_pipeline.SHARDS)
+    shards = {r.doc_id: {x.shard for x in r.mix.draws} for r in dealt.collect()}
+    mixed = corpus_pipeline.keep(corpus_pipeline.mix_sources(spark, docs, "")).select("doc_id", "_metadata.file_name").collect()
+    files = {r.file_name: set(range(corpus_pipeline.SHARDS)) for r in mixed}
+    for r in mixed:
+        files[r.file_name] &= shards[r.doc_id]
+    assert len(files) > 1 and all(files.values())
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], COLUMNS)
     for _, stage in corpus_pipeline.STAGES:
