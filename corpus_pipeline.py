@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from runaudit.llm import line_dedup, mixing, pieces, quality, simhash
 from runaudit.llm.storage import keep, read_table
 
+#: Parts of the mixed corpus that training can read apart from each other; a power of two.
+SHARDS = 8
+
 
 def with_text(docs: DataFrame, text, columns: list[str]) -> DataFrame:
     """``columns`` of the documents (alias d) with another text, and its length where there is one."""
@@ -42,14 +45,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix draws them, shuffled within shards.
 
-    The one document of a source at which its target is met keeps only its first
-    words, joined by spaces.
+    The one document of a source at which its target is met is drawn whole or not at
+    all, whichever ends nearer to the target. Every partition, and so every file
+    written from the result, holds part of one shard.
     """
     rows = docs.select(F.struct("*").alias("d"), "doc_id", "text", "source")
-    rows = mixing.mix_sources(rows, carry=["d"]).selectExpr("d", "mix.size size", "explode(mix.draws) draw")
-    rows = rows.repartition("draw.shard", "draw.place").sortWithinPartitions("draw.shard", "draw.place")
-    first = F.expr(f"array_join(slice(regexp_extract_all(d.text, '{mixing.WORD}', 0), 1, cast(draw.words as int)), ' ')")
-    return with_text(rows, F.when(F.expr("draw.words < size"), first).otherwise(F.col("d.text")), docs.columns)
+    rows = mixing.mix_sources(rows, carry=["d"], shards=SHARDS)
+    rows = rows.selectExpr("d", "explode(filter(mix.draws, x -> 2 * x.words >= mix.size)) draw")
+    parts = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // SHARDS)  # of each shard, by place
+    part = F.expr(f"cast(draw.shard * {parts} + least({parts} - 1, floor((draw.place / 18446744073709551616D + 0.5D) * {parts})) as int)")
+    return rows.repartitionById(parts * SHARDS, part).sortWithinPartitions("draw.place").select("d.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
