@@ -75,9 +75,10 @@ def _session_aggregates() -> list[Column]:
     ]
 
 
-def session_facts(annotated: DataFrame) -> DataFrame:
-    """One row per session with every fact of both readings (one aggregate)."""
-    return annotated.groupBy("logscan_id").agg(*X.cached("audit.facts", _session_aggregates)).select(
+def session_facts(annotated: DataFrame, *more: Column) -> DataFrame:
+    """One row per session with every fact of both readings (one aggregate),
+    and any further aggregates given."""
+    return annotated.groupBy("logscan_id").agg(*X.cached("audit.facts", _session_aggregates), *more).select(
         "*",
         F.col("head.file_name").alias("file_name"),
         F.col("head.system_type").alias("system_type"),
@@ -107,11 +108,22 @@ def load_lines(scan_results: DataFrame) -> DataFrame:
     )
 
 
-def filled_load_lines(scan_results: DataFrame, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+def held_load_lines() -> Column:
+    """Aggregate of annotated lines: a session's load lines, for ``loads_of_facts``."""
+    sets = ["section_set", "table_set", "counts"]
+    return F.collect_list(F.when(F.coalesce(*[F.col(c).cast("string") for c in sets]).isNotNull(), F.struct(*LF.LINE_ORDER, *sets))).alias("loads")
+
+
+def loads_of_facts(facts: DataFrame) -> DataFrame:
+    """``session_loads`` of sessions whose facts hold their load lines."""
+    return load_totals(fill_load_lines(facts.selectExpr("logscan_id", "inline(loads)")))
+
+
+def fill_load_lines(lines: DataFrame, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
     """Load lines with the section and table in force at each (carried
     forward in line order, bucket by bucket)."""
     return running(
-        load_lines(scan_results),
+        lines,
         keys=["logscan_id"],
         order=[F.col(c) for c in LF.LINE_ORDER],
         bucket=F.floor(F.col("line_number") / bucket_width),
@@ -128,10 +140,15 @@ def counting_lines(filled: DataFrame) -> DataFrame:
 
 
 def session_loads(scan_results: DataFrame, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+    """Load totals and details of the sessions among the stored lines."""
+    return load_totals(fill_load_lines(load_lines(scan_results), bucket_width))
+
+
+def load_totals(filled: DataFrame) -> DataFrame:
     """Per session with counting lines: source output and rejected and target
     applied and rejected totals (repeats add again), and per section each
     table's last reported counts."""
-    counting = counting_lines(filled_load_lines(scan_results, bucket_width))
+    counting = counting_lines(filled)
     per_table = counting.groupBy("logscan_id", "section", "table_name").agg(
         F.sum("counts.output").alias("output"),
         F.sum("counts.applied").alias("applied"),

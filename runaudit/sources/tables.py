@@ -44,9 +44,10 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, schema=None, run_ids: bool = False) -> DataFrame:
     """The table ``name`` under ``root``, read with its schema (``schema`` or
-    the known one), so no job runs to infer it; empty when absent."""
+    the known one), so no job runs to infer it; empty when absent. With
+    ``run_ids``, the schema has the column ``run_id``, which then stays."""
     path = table_path(root, name)
     known = schema or SCHEMAS.get(name)
     reader = spark.read.schema(known) if known is not None else spark.read
@@ -56,7 +57,7 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
         return spark.createDataFrame([], known)
-    if RUN_ID in df.columns:
+    if RUN_ID in df.columns and not run_ids:
         df = df.drop(RUN_ID)
     return df
 
