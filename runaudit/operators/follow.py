@@ -48,11 +48,34 @@ def followed_versions(files: DataFrame, log_lines: DataFrame, heads: DataFrame)
     return versions.where("new").select(*S.VERSION_KEY, "print", "began", F.when(grew, F.col("before.n")).otherwise(0).alias("seen"))
 
 
+def numbered_tail(lines: DataFrame, heads: DataFrame) -> DataFrame:
+    """Appended lines (``runaudit.sources.tail``) as ``log_lines`` rows whose numbers go
+    on from the file's ``heads``, with the time at which the file ``began``."""
+    chunks = lines.groupBy(*S.VERSION_KEY, "first", "chunk").agg(F.count(F.lit(1)).alias("n"))
+    known = heads.select("file_path", F.col("print.n").alias("known"), "began")
+    chunks = chunks.join(known, "file_path", "left")
+    earlier = Window.partitionBy("file_path").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    goes_on = (F.col("first") > 0) & F.col("known").isNotNull()
+    before = F.when(goes_on, F.col("known")).otherwise(0) + F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    chunks = chunks.select("file_path", "chunk", before.alias("before"), F.when(goes_on, F.col("began")).otherwise(F.col("modified_at")).alias("began"))
+    return lines.join(chunks, ["file_path", "chunk"]).select(*S.VERSION_KEY, (F.col("before") + F.col("place") + 1).alias("line_no"), "line", "began")
+
+
 def followed_id(began: Column) -> Column:
     """Scan id shared by a file's version and all that grow from it, under one system type."""
     return S.scan_id(F.col("system_type"), F.col("file_path"), began, F.lit(0), "followed")
 
 
+def tail_rows(
+    numbered: DataFrame, scan_rules: DataFrame, rules: list[R.Rule], use_regex: bool = True, spark: SparkSession | None = None
+) -> DataFrame:
+    """Kept lines of numbered flat log lines under the rules of their folders."""
+    folders = F.broadcast(scan_rules.select("system_type", "log_file_path").dropDuplicates())
+    lines = numbered.join(folders, S.parent_folder(F.col("file_path")) == F.col("log_file_path"))
+    lines = lines.where(~R.is_csv_route(F.col("system_type"), F.col("file_path"))).withColumn("logscan_id", followed_id(F.col("began")))
+    return S.flat_scan(lines, rules, use_regex, spark)
+
+
 def appended_rows(
     versions: DataFrame, log_lines: DataFrame, rules: list[R.Rule], use_regex: bool = True, spark: SparkSession | None = None
 ) -> DataFrame:
