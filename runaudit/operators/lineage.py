@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runaudit.operators.keyword_index import containing
 from runaudit.operators.ordered import running
 from runaudit.plans.store import materialize
 
@@ -105,3 +106,25 @@ def failure_root_cause(audit: DataFrame) -> DataFrame:
     return causes.join(chains, "logscan_id").join(tasks, "logscan_id").join(roots, "root_id").select(
         "logscan_id", "task_name", "cause_id", "root_id", "root_task", "steps"
     )
+
+
+def own_data_sets(lineage_sets: DataFrame) -> DataFrame:
+    """Each session's data sets, sources and targets alike."""
+    names = lineage_sets.select("logscan_id", F.explode(F.array_union("source_name", "target_name")).alias("data_set"))
+    return names.where("data_set <> ''")
+
+
+def dataset_mentions(scan_results: DataFrame, own: DataFrame) -> DataFrame:
+    """Per data set and session, how many numbered lines mention the data set, and
+    whether the session itself reads or writes it.
+
+    A line of any session mentions a data set if it contains its name with no letter,
+    digit or underscore next to it, in any case. ``own`` has each session's data sets.
+    """
+    lines = scan_results.select("logscan_id", "line_number", F.lower("matching_line").alias("line"))
+    names = own.select(F.col("data_set").alias("term")).distinct()
+    found = containing(lines, names, [], whole_words=True).withColumnRenamed("term", "data_set")
+    counts = found.groupBy("data_set", "logscan_id").agg(F.count_distinct("line_number").alias("lines"))
+    own = own.withColumn("own", F.lit(True))
+    return counts.join(own, ["data_set", "logscan_id"], "left").select(
+        "data_set", "logscan_id", "lines", F.col("own").isNotNull().alias("in_lineage"))

@@ -4,20 +4,26 @@ Rules are configuration (a handful of rows per system type), so they are
 collected once and compiled into literal column predicates: each keyword
 becomes a ``contains`` test and, where it carries regex syntax, an ``rlike``
 with a constant pattern. Constant predicates stay inside generated code; a
-keyword column joined onto every line would not.
+keyword column joined onto every line would not. Rules with many hundreds of
+keywords are looked up in an index instead.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runaudit.functions import patterns as P
 from runaudit.functions import text as X
+from runaudit.operators.keyword_index import containing
 
+#: Most keywords that are tested one by one.
+LITERALS = 300
+#: What tells apart the lines that rules scan.
+LINE_KEY = ["system_type", "log_file_path", "file_path", "modified_at", "line_no"]
 REGEX_SYNTAX = set(".^$*+?{}[]\\|()")
 
 
@@ -103,6 +109,28 @@ def rule_predicate(rules: list[Rule], line: Column, use_regex: bool, spark: Spar
     return F.lit(False) if expr is None else expr.otherwise(F.lit(False))
 
 
+def matching_lines(
+    lines: DataFrame, rules: list[Rule], use_regex: bool, spark: SparkSession | None = None, literals: int = LITERALS
+) -> DataFrame:
+    """The normalized ``lines`` of file versions that their own rule keeps.
+
+    Up to ``literals`` keywords are tested one by one; of more, all but patterns and
+    empty ones are looked up in an index. The result is the same."""
+    line = F.col("line")
+    if sum(len(set(rule.keywords)) for rule in rules) <= literals:
+        return lines.where(rule_predicate(rules, line, use_regex, spark))
+
+    def indexed(rule: Rule, keyword: str) -> bool:
+        return rule.system_type is not None and keyword != "" and not (use_regex and REGEX_SYNTAX & set(keyword))
+
+    rest = [replace(rule, keywords=tuple(k for k in rule.keywords if not indexed(rule, k))) for rule in rules]
+    terms = [(*key, k) for rule in rules for key in [(rule.system_type, rule.log_file_path)] for k in rule.keywords if indexed(rule, k)]
+    terms = lines.sparkSession.createDataFrame(terms, "system_type string, log_file_path string, term string")
+    found = containing(lines.select(*LINE_KEY, "line"), terms, ["system_type", "log_file_path"]).select(*LINE_KEY).distinct()
+    marked = lines.join(found.withColumn("found", F.lit(True)), LINE_KEY, "left")
+    return marked.where(F.col("found").isNotNull() | rule_predicate(rest, line, use_regex, spark)).drop("found")
+
+
 def is_csv_route(system_type: Column, file_path: Column) -> Column:
     """CSV records when the type is CDGC or EXCEL (any case) or the path ends
     with .csv (any case); flat text otherwise."""

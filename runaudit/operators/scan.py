@@ -134,7 +134,7 @@ def normal_line(line: Column) -> Column:
 def flat_scan(lines: DataFrame, rules: list[R.Rule], use_regex: bool, spark: SparkSession | None) -> DataFrame:
     """Kept flat lines: normalized, containing (or matching) a rule keyword."""
     norm = normalize_lines(lines)
-    kept = norm.where(R.rule_predicate(rules, F.col("line"), use_regex, spark))
+    kept = R.matching_lines(norm, rules, use_regex, spark)
     return kept.select(
         "logscan_id",
         F.col("file_path").alias("file_name"),

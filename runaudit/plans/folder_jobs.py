@@ -28,7 +28,7 @@ from runaudit.operators import system_types as ST
 from runaudit.operators import trials as TR
 from runaudit.operators.csv_records import is_well_formed, record_json, record_timestamp
 from runaudit.plans import jobs
-from runaudit.plans.store import TableStore, new_folder
+from runaudit.plans.store import TableStore, materialize, new_folder
 from runaudit.sources import files as FS
 from runaudit.sources.tables import Tables
 
@@ -99,7 +99,7 @@ def _matching(spark: SparkSession, root: str, use_regex: bool) -> DataFrame:
     t = Tables(spark, root)
     rules = R.collect_rules(t.scan_rules)
     lines = S.flat_lines(t.scan_rules, t.log_files, t.log_lines)
-    kept = lines.where(R.rule_predicate(rules, F.col("line"), use_regex, spark))
+    kept = R.matching_lines(lines, rules, use_regex, spark)
     return kept.select("system_type", "file_path", F.col("line_no").alias("line_number"), F.col("line").alias("matching_line"))
 
 
@@ -347,6 +347,7 @@ def task_run_history(spark, root): return RP.task_run_history(_audit(spark, root
 def error_message_counts(spark, root): return RP.error_message_counts(_audit(spark, root))
 def warning_counts(spark, root): return RP.warning_counts(_audit(spark, root))
 def lineage_edges(spark, root): return LG.lineage_edges(_audit(spark, root))
+def dataset_mentions(spark, root): return LG.dataset_mentions(_results(spark, root), materialize(LG.own_data_sets(SP.lineage_sets(_results(spark, root)))))
 def lineage_reach(spark, root): return LG.lineage_reach(LG.lineage_edges(_audit(spark, root)))
 def row_count_reconciliation(spark, root): return RP.row_count_reconciliation(_audit(spark, root))
 def concurrent_runs(spark, root): return RP.concurrent_runs(_audit(spark, root))
