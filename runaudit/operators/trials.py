@@ -14,7 +14,7 @@ from runaudit.operators import scan as S
 
 #: Stricter error patterns to compare with the built-in ones.
 TRIAL_PATTERNS = [
-    r"\b(error|fail(ed|ure)?|exception)s?\b",
+    r"\b(error|fail(ed|ure)|exception)s?\b",
     r"\bexit code\s*[:=]?\s*[1-9]\d*\b",
     r"\binsufficient privileges\b",
     r"\bhttp status 5\d\d\b",
