@@ -76,6 +76,13 @@ def absent_from(rows: DataFrame, audit_log: DataFrame) -> DataFrame:
     return rows.join(audit_log.select("logscan_id"), "logscan_id", "left_anti")
 
 
+def not_stored(versions: DataFrame, scan_results: DataFrame, column: str = "logscan_id", stored: str = "logscan_id") -> DataFrame:
+    """Those of ``versions`` whose ``column`` no stored line has as its ``stored``
+    column. Stored lines are first reduced to the values asked for."""
+    lines = scan_results.select(F.col(stored).alias(column)).join(versions.select(column), column, "left_semi")
+    return versions.join(lines.distinct(), column, "left_anti")
+
+
 def batch_audit(scan_results: DataFrame, audit_log: DataFrame, batch: DataFrame) -> DataFrame:
     """Audit rows of a batch's sessions with content that the audit table
     lacks, each computed over all of the session's stored rows."""

@@ -20,8 +20,10 @@ from runaudit.operators import audit as A
 from runaudit.operators import incremental as INC
 from runaudit.operators import lineage as LG
 from runaudit.operators import quality as Q
+from runaudit.operators import record_fields as RF
 from runaudit.operators import reports as RP
 from runaudit.operators import rules as R
+from runaudit.operators import run_times as RT
 from runaudit.operators import scan as S
 from runaudit.operators import session_parts as SP
 from runaudit.operators import system_types as ST
@@ -156,6 +158,26 @@ def scan_path(spark: SparkSession, root: str, **settings) -> DataFrame:
     return jobs.scan_path(spark, root, **settings, sink=new_folder(spark, "scan-path")).drop("scan_timestamp")
 
 
+def scan_missed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of files that the scan marks passed over."""
+    return jobs.scan_missed(spark, root, sink=new_folder(spark, "missed")).drop("scan_timestamp")
+
+
+def new_errors(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Every kind of error, and whether it was first seen in the last ``days`` days."""
+    return jobs.catalogue_errors(spark, root, days, sink=new_folder(spark, "errors"))
+
+
+def run_time_trend(spark: SparkSession, root: str, period_days: int = 30) -> DataFrame:
+    """Each task's usual and slow run times over a moving period, from stored daily summaries."""
+    return RT.run_time_trend(jobs.summarize_run_times(spark, root, sink=new_folder(spark, "run-times")), period_days)
+
+
+def record_field_history(spark: SparkSession, root: str) -> DataFrame:
+    """The fields of structured logs, nested ones too, and since when they occur."""
+    return RF.record_field_history(RF.parsed_records(_results(spark, root)))
+
+
 def union_sources(spark: SparkSession, root: str) -> DataFrame:
     """Kept lines of a default scan from flat and CSV files in one table,
     with the route that produced each."""

@@ -16,10 +16,14 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runaudit.operators import error_kinds as EK
+from runaudit.operators import follow as FW
 from runaudit.operators import incremental as INC
 from runaudit.operators import maintenance as M
 from runaudit.operators import quality as Q
+from runaudit.operators import renamed as RN
 from runaudit.operators import rules as R
+from runaudit.operators import run_times as RT
 from runaudit.operators import scan as S
 from runaudit.operators.audit import audit_export, audit_sessions
 from runaudit.plans.store import TableStore, materialize
@@ -36,7 +40,7 @@ def _store_lines(
 ) -> DataFrame:
     """Scan those of ``versions`` that are not stored yet into ``scan_results``
     and return the stored rows with their file's modification time."""
-    new = INC.absent_from(versions, store.read("scan_results").select("logscan_id").distinct())
+    new = INC.not_stored(versions, store.read("scan_results"))
     rows = S.scan_versions(new, store.read("log_lines"), rules, use_regex, start, end, store.spark)
     run_id = store.append("scan_results", rows.select(
         "logscan_id", "file_name", "line_number", "line_timestamp", "matching_line",
@@ -114,6 +118,67 @@ def scan_path(
     return rows
 
 
+def scan_missed(
+    spark: SparkSession, root: str, use_regex: bool = True, now: dt.datetime | None = None, sink: str | None = None
+) -> DataFrame:
+    """Scan the files that arrived with a modification time their system type's
+    mark had already passed: listed, at or before the mark, and no line of their
+    path stored. Marks stay as they are. Returns the stored rows."""
+    store = TableStore(spark, root, sink)
+    rules = store.read("scan_rules")
+    files = S.with_marks(S.file_manifest(rules, store.read("log_files")), store.read("scan_marks"))
+    files = materialize(files.where("modified_at <= high_water").drop("high_water"))
+    versions = materialize(S.with_route_and_id(INC.not_stored(files, store.read("scan_results"), "file_path", "file_name")))
+    return _store_lines(store, versions, R.collect_rules(rules), use_regex, None, None, _now(now))
+
+
+def scan_renamed(
+    spark: SparkSession, root: str, use_regex: bool = True, now: dt.datetime | None = None, sink: str | None = None
+) -> DataFrame:
+    """Scan the listed files that no run of this job has scanned, whatever the marks.
+
+    A file that starts with all lines of one scanned before, under any name, is
+    scanned on from where that one ended. ``scanned_files`` remembers the files
+    by their number of lines and sums of hashes. Returns the rows stored, with
+    the path of the file that each row's file continues, if any.
+    """
+    store = TableStore(spark, root, sink)
+    rules, scanned = store.read("scan_rules"), store.read("scanned_files")
+    files = S.file_manifest(rules, store.read("log_files"))
+    files = materialize(files.join(scanned.select(*S.VERSION_KEY), S.VERSION_KEY, "left_anti"))
+    lines = store.read("log_lines").join(files.select(*S.VERSION_KEY), S.VERSION_KEY, "left_semi")
+    versions = files.join(RN.continued_files(lines, scanned), S.VERSION_KEY, "left").fillna(0, "seen").withColumn("began", F.col("modified_at"))
+    versions = materialize(versions.withColumn("logscan_id", FW.followed_id(F.col("began"))))
+    prints = materialize(RN.file_prints(lines))
+    new = INC.not_stored(versions, store.read("scan_results")).drop("logscan_id", "continues")
+    rows = FW.appended_rows(new, store.read("log_lines"), R.collect_rules(rules), use_regex, spark)
+    run_id = store.append("scan_results", rows.drop("file_modified_at").withColumn("scan_timestamp", F.lit(_now(now))))
+    store.append("scanned_files", prints)
+    return store.read_run("scan_results", run_id).join(versions.select("logscan_id", "continues"), "logscan_id")
+
+
+def catalogue_errors(spark: SparkSession, root: str, days: int = 7, sink: str | None = None) -> DataFrame:
+    """Add error kinds not seen before to the table ``error_kinds``, and return all
+    kinds among the stored lines. Those first seen within the last ``days`` days are
+    new; the catalogue remembers the first time also when its lines are gone."""
+    store = TableStore(spark, root, sink)
+    results, catalogue = store.read("scan_results"), store.read("error_kinds")
+    found = materialize(EK.error_kinds(results))
+    latest = results.agg(F.max("scan_timestamp")).first()[0]
+    rows = materialize(EK.marked_new(found, catalogue, F.lit(latest).cast("timestamp"), days))
+    new = rows.join(catalogue.select("error_id"), "error_id", "left_anti")
+    store.append("error_kinds", new.select("error_id", "kind", "first_seen", "first_session"))
+    return rows
+
+
+def summarize_run_times(spark: SparkSession, root: str, sink: str | None = None) -> DataFrame:
+    """Write one small summary of run times per task and day to ``run_times``, in
+    place of the earlier ones, and return the table (see ``run_times.run_time_trend``)."""
+    store = TableStore(spark, root, sink)
+    store.append("run_times", RT.daily_run_times(audit_sessions(store.read("scan_results"))), "daily")
+    return store.read_run("run_times", "daily")
+
+
 def quarantine_csv(spark: SparkSession, root: str, sink: str | None = None) -> DataFrame:
     """Add the CSV records that scans drop, with the reason, to
     ``csv_quarantine``, each once. Returns all of today's."""

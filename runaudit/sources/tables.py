@@ -35,6 +35,9 @@ SCHEMAS = {
     "scan_marks": "system_type string, high_water timestamp",
     "audit_marks": "scan_timestamp timestamp, logscan_id string, marked_at timestamp",
     "csv_quarantine": "file_path string, record_number bigint, reason string, cell_count int, header_count int",
+    "scanned_files": "file_path string, modified_at timestamp, n_lines bigint, a decimal(38,0), b decimal(38,0)",
+    "error_kinds": "error_id string, kind string, first_seen timestamp, first_session string",
+    "run_times": "task_name string, day date, runs bigint, sketch binary",
     "failure_alerts": "logscan_id string, file_name string, task_name string, error_message array<string>, "
                       "run_status string, event string, changed_at timestamp",
 }
