@@ -22,11 +22,18 @@ def _kind(value: Column) -> Column:
 
 
 def parsed_records(scan_results: DataFrame) -> DataFrame:
-    """The valid JSON objects of sessions read as records, parsed, with their session's upper-cased system type."""
+    """The valid JSON objects of sessions read as records, parsed once and stored, with
+    their session's upper-cased system type. Of a repeated key the last value counts."""
     lines = LF.annotate(scan_results)
     routes = session_routes(lines).where("json_route").select("logscan_id", F.upper("system_type").alias("system"))
-    return lines.where("json_valid").join(routes, "logscan_id").select(
-        F.col("system").alias("system_type"), "line_timestamp", F.try_parse_json("text").alias("value"))
+    conf, setting = scan_results.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        return materialize(lines.where("json_valid").join(routes, "logscan_id").select(
+            F.col("system").alias("system_type"), "line_timestamp", F.try_parse_json("text").alias("value")))
+    finally:
+        conf.set(setting, before)
 
 
 def record_field_history(records: DataFrame) -> DataFrame:
@@ -34,7 +41,7 @@ def record_field_history(records: DataFrame) -> DataFrame:
     with a value, the kinds of value, and the first and last time. Nested objects are
     entered level by level, arrays are not."""
     spark = records.sparkSession
-    level = materialize(records.withColumn("field", F.lit("")))
+    level = records.withColumn("field", F.lit(""))
     found = None
     while found is None or not level.isEmpty():
         members = level.lateralJoin(spark.tvf.variant_explode(F.col("value").outer()).select("key", F.col("value").alias("member")))
