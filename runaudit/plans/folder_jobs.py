@@ -10,6 +10,7 @@ reports start from a fresh ``audit_sessions`` over all stored lines.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from runaudit.operators import system_types as ST
 from runaudit.operators import trials as TR
 from runaudit.operators.csv_records import is_well_formed, record_json, record_timestamp
 from runaudit.plans import jobs
+from runaudit.plans import session_tables as BY
 from runaudit.plans.store import TableStore, materialize, new_folder
 from runaudit.sources import files as FS
 from runaudit.sources.tables import Tables
@@ -385,3 +387,10 @@ def source_freshness(spark, root): return RP.source_freshness(_audit(spark, root
 def task_schedule_gaps(spark, root): return RP.task_schedule_gaps(_audit(spark, root))
 def load_volume_anomalies(spark, root): return RP.load_volume_anomalies(_audit(spark, root))
 def failure_root_cause(spark, root): return LG.failure_root_cause(_audit(spark, root))
+
+
+def audit_by_session(spark: SparkSession, root: str) -> DataFrame:
+    """The audit over lines that were first laid out by session, in new tables of the warehouse."""
+    table = f"session_lines_{uuid.uuid4().hex}"
+    BY.store_by_session(_results(spark, root), table)
+    return BY.audit_by_session(spark, table)
