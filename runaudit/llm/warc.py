@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import zlib
 from collections.abc import Iterator
@@ -23,6 +24,9 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 #: An empty gzip member, which ends every archive.
 END = bytes.fromhex("1f8b08000000000000ff 0300 00000000 00000000")
+#: How every gzip member begins, and the digests that can be checked.
+GZIP = bytes.fromhex("1f8b08")
+DIGESTS = ("sha1", "sha256", "sha512", "md5")
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary, valid boolean"
 
 
@@ -82,18 +86,36 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     writer.option("lineSep", END.decode("latin-1")).option("maxRecordsPerFile", 1).text(folder)
 
 
-def members(archive: bytes) -> Iterator[bytes]:
-    """The content of each gzip member, decompressed in small steps."""
+def members(archive: bytes) -> Iterator[bytes | None]:
+    """The content of each gzip member, decompressed in small steps; None for a
+    damaged one, after which the next member that can be read follows."""
     view, at = memoryview(archive), 0
     while at < len(view):
-        unpacker, content = zlib.decompressobj(wbits=31), []
-        while not unpacker.eof:
-            if at >= len(view):
-                raise ValueError("the archive ends inside a record")
-            step = view[at : at + STEP]
-            content.append(unpacker.decompress(step))
-            at += len(step) - len(unpacker.unused_data)
-        yield b"".join(content)
+        start, unpacker, content = at, zlib.decompressobj(wbits=31), []
+        try:
+            while not unpacker.eof:
+                if at >= len(view):
+                    raise zlib.error("the archive ends inside a record")
+                step = view[at : at + STEP]
+                content.append(unpacker.decompress(step))
+                at += len(step) - len(unpacker.unused_data)
+        except zlib.error:
+            yield None
+            at = next_record(archive, start + 1)
+        else:
+            yield b"".join(content)
+
+
+def next_record(archive: bytes, at: int) -> int:
+    """Where the next gzip member that starts a WARC record begins, or the archive's end."""
+    while (at := archive.find(GZIP, at)) >= 0:
+        try:
+            if zlib.decompressobj(wbits=31).decompress(archive[at : at + 1024], 5) == b"WARC/":
+                return at
+        except zlib.error:
+            pass
+        at += 1
+    return len(archive)
 
 
 def page_number(uri: str | None) -> int | None:
@@ -101,24 +123,42 @@ def page_number(uri: str | None) -> int | None:
     return int(number) if number.lstrip("-").isdigit() else None
 
 
-def parsed(content: bytes) -> tuple | None:
-    """A row of RECORD; ``valid`` says whether length and digests hold. None without a record."""
-    if not content:
+def digest_holds(stated: str | None, data: bytes) -> bool | None:
+    """Whether ``data`` has the digest that a header states as ``algorithm:value``, in
+    hexadecimal or base 32. None if there is none or its algorithm isn't known."""
+    name, _, value = (stated or "").partition(":")
+    name = name.strip().lower().replace("-", "")
+    if name not in DIGESTS:
         return None
-    head, _, rest = content.partition(b"\r\n\r\n")
-    version, *lines = head.decode().split("\r\n")
-    fields = {k.lower(): v for k, _, v in (x.partition(": ") for x in lines)}
-    length = int(fields["content-length"])
-    block = rest[:length]
-    payload = block.partition(b"\r\n\r\n")[2]
-    digest = lambda name: fields.get(name, "").removeprefix("sha256:")
-    whole = fields["warc-type"] == "response"
-    valid = version.startswith("WARC/") and len(block) == length and rest[length:] == b"\r\n\r\n"
-    valid = valid and hashlib.sha256(block).hexdigest() == digest("warc-block-digest")
-    valid = valid and (not whole or hashlib.sha256(payload).hexdigest() == digest("warc-payload-digest"))
+    found = hashlib.new(name, data).digest()
+    return value.strip(" =").lower() in (found.hex(), base64.b32encode(found).decode().strip("=").lower())
+
+
+def parsed(content: bytes | None) -> tuple | None:
+    """A row of RECORD; ``valid`` says whether length and stated digests hold.
+
+    None for a member without a record. A damaged member (None), or one whose
+    headers give no length, is a row without a type that isn't valid.
+    """
+    if content == b"":
+        return None
+    head, _, rest = (content or b"").partition(b"\r\n\r\n")
+    version, *lines = head.decode("utf-8", "replace").split("\r\n")
+    fields = {k.strip().lower(): v.strip(" \t") for k, _, v in (x.partition(":") for x in lines)}
+    length = fields.get("content-length", "")
+    if not version.startswith("WARC/") or not (length.isascii() and length.isdigit()):
+        return None, None, None, None, None, None, None, False
+    block = rest[: int(length)]
+    kind, http = fields.get("warc-type"), fields.get("content-type", "").startswith("application/http")
+    payload = block.partition(b"\r\n\r\n")[2] if http else block
+    whole = kind != "revisit"
+    stated, size = fields.get("warc-payload-digest"), fields.get("warc-payload-length", "")
+    valid = rest[int(length) :] == b"\r\n\r\n" and digest_holds(fields.get("warc-block-digest"), block) is not False
+    valid = valid and not (whole and digest_holds(stated, payload) is False)
     return (
-        page_number(fields.get("warc-record-id")), fields.get("warc-target-uri"), fields["warc-type"], page_number(fields.get("warc-refers-to")),
-        len(payload) if whole else int(fields["warc-payload-length"]), digest("warc-payload-digest"), payload if whole else None, valid,
+        page_number(fields.get("warc-record-id")), fields.get("warc-target-uri"), kind, page_number(fields.get("warc-refers-to")),
+        len(payload) if whole else int(size) if size.isascii() and size.isdigit() else None,
+        hashlib.sha256(payload).hexdigest() if whole else stated and stated.removeprefix("sha256:"), payload if whole else None, valid,
     )
 
 
@@ -130,7 +170,7 @@ def unpacked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for content in members(archive):
                 if row := parsed(content):
                     rows.append(row)
-                    size += len(content)
+                    size += len(content or b"")
                 if size >= ARCHIVE:
                     yield table(rows, columns)
                     rows, size = [], 0
@@ -143,10 +183,12 @@ def table(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row (see RECORD) for each record of all archives in ``folder``.
+    """One row (see RECORD) for each record of all archives in ``folder``, whoever wrote them.
 
-    A broken gzip member or an archive that ends early stops the read; records
-    whose length or digest is wrong come with ``valid`` false.
+    Records of any type are read. ``payload_digest`` is the SHA-256 of the payload
+    read, or what a revisit states. ``page_id`` and ``refers_to`` are known only in
+    archives of ``write_archives``. Records whose length or stated digest is wrong
+    come with ``valid`` false, as does a damaged gzip member, which has no other values.
     """
     return spark.read.format("binaryFile").load(folder).select("content").mapInPandas(unpacked, RECORD)
 
