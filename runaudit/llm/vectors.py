@@ -1,4 +1,4 @@
-"""Near-duplicate embeddings, found by comparing low-dimensional parts of them first."""
+"""Near-duplicate embeddings: every pair of vectors with equal labels is compared."""
 
 from __future__ import annotations
 
@@ -9,96 +9,105 @@ from pyspark.sql import functions as F
 
 from runaudit.llm.components import components, local_roots
 from runaudit.llm.storage import keep, read_table
-from runaudit.llm.tiles import cut_rows, grid
 
 COSINE = 0.93
-#: Each vector is cut into this many blocks of coordinates.
-BLOCKS = 4
-#: Most rows on either side of a comparison, and rows that one call handles.
-TILE, GROUP = 1024, 20_000
-#: Room for rounding: strips are this much wider than they need to be.
-SLACK = 1.001
+#: Most vectors on either side of a comparison; fewer if they have more than NUMBERS numbers.
+#: A label's vectors are sent out once for every so many it has: larger tiles need less disk and more memory.
+TILE, NUMBERS = 1 << 17, 64
+#: Labels with fewer vectors are compared several at a time, about GROUP vectors in one call.
+FEW, GROUP = 1000, 4000
+#: Rows and columns of one matrix product.
+STEP = 2048
 
 
-def borders(size: int) -> np.ndarray:
-    """Where the blocks of a vector of ``size`` coordinates begin."""
-    return np.unique(np.arange(BLOCKS) * size // BLOCKS)
+class Side:
+    """Vectors as they came, and at length 1 in single precision."""
 
+    def __init__(self, vectors: pd.Series):
+        self.values = np.stack(vectors)
+        self.unit = np.empty(self.values.shape, np.float32)
+        for at in range(0, len(self.unit), STEP):
+            self.unit[at : at + STEP] = self.exact(slice(at, at + STEP))
 
-def budgets(size: int, cosine: float) -> np.ndarray:
-    """The squared distance that each block may have, in proportion to its coordinates.
-
-    Unit vectors at this cosine are 2 - 2 * cosine apart, squared, so at least one
-    block of each pair stays within its part of that.
-    """
-    return (2 - 2 * cosine) * np.diff([*borders(size), size]) / size
-
-
-def rotation(size: int) -> np.ndarray:
-    """A fixed random rotation, which spreads what vectors differ in over all blocks."""
-    return np.linalg.qr(np.random.default_rng(size).normal(size=(size, size)))[0]
-
-
-def turned(vectors: pd.Series) -> pd.Series:
-    """The vectors at length 1, rotated."""
-    turns: dict[int, np.ndarray] = {}
-
-    def turn(v):
-        v = np.asarray(v, np.float64)
-        q = turns[len(v)] if len(v) in turns else turns.setdefault(len(v), rotation(len(v)))
-        v = v / np.abs(v).max()
-        return v / np.linalg.norm(v) @ q
-
-    return vectors.map(turn)
+    def exact(self, rows: slice | np.ndarray) -> np.ndarray:
+        v = self.values[rows].astype(np.float64)
+        v /= np.abs(v).max(axis=1, keepdims=True)
+        return v / np.linalg.norm(v, axis=1, keepdims=True)
 
 
-def strips(cosine: float):
-    """Per block the strip that a vector's first coordinate there falls in."""
+def near(left: Side, right: Side, cosine: float):
+    """Pairs whose cosine is high enough, as (rows of left, rows of right), a block at a time.
 
-    def strip(v: np.ndarray) -> np.ndarray:
-        return np.floor(v[borders(len(v))] / (np.sqrt(budgets(len(v), cosine)) * SLACK)).astype(np.int64)
-
-    return F.pandas_udf(lambda vectors: vectors.map(strip), "array<long>")
+    If both sides are the same, each pair comes once. Single precision decides
+    unless its rounding could matter; such pairs are computed again in double precision.
+    """
+    slack = (left.unit.shape[1] + 8) * 2.0**-23
+    for x in range(0, len(left.unit), STEP):
+        for y in range(x if left is right else 0, len(right.unit), STEP):
+            score = left.unit[x : x + STEP] @ right.unit[y : y + STEP].T
+            at = np.flatnonzero(score >= cosine - slack)
+            if not len(at):
+                continue
+            i, j = np.divmod(at, score.shape[1])
+            close = np.flatnonzero(score.ravel()[at] <= cosine + slack)
+            good = np.ones(len(at), bool)
+            for part in np.array_split(close, len(close) // (8 * STEP) + 1):
+                good[part] = (left.exact(x + i[part]) * right.exact(y + j[part])).sum(axis=1) >= cosine
+            if left is right and x == y:
+                good &= i < j
+            yield x + i[good], y + j[good]
 
 
 def compared(cosine: float):
-    def near(left: np.ndarray, right: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs within the block's budget whose cosine is high enough, unless an earlier block finds them."""
-        start, budget = borders(left.shape[1]), budgets(left.shape[1], cosine) * (1 + 1e-9)
-        part = slice(start[block], [*start, None][block + 1])
-        a, b = left[:, part], right[:, part]
-        apart = (a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * a @ b.T
-        i, j = np.nonzero(apart <= budget[block] * (1 + 1e-6) + 1e-12)
-        good = np.zeros(len(i), bool)
-        for at in range(0, len(i), 1 << 14):
-            x, y = left[i[at : at + (1 << 14)]], right[j[at : at + (1 << 14)]]
-            within = np.add.reduceat((x - y) ** 2, start, axis=1) <= budget
-            good[at : at + (1 << 14)] = (within.argmax(1) == block) & within[:, block] & ((x * y).sum(1) >= cosine)
-        return i[good], j[good]
-
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         """Per vector, how many others it links to here, and one vector it is connected with."""
-        rows, cuts = cut_rows(rows)
-        own, home, rep, n, block = (rows[c].to_numpy() for c in ("own", "home", "rep", "n", "block"))
-        a, b = [np.zeros(0, int)], [np.zeros(0, int)]
-        for start, end in cuts:
-            left, right = start + np.flatnonzero(own[start:end]), start + np.flatnonzero(~own[start:end])
-            if len(left) and len(right):
-                i, j = near(np.stack(rows["turned"].iloc[left]), np.stack(rows["turned"].iloc[right]), block[start])
-                i, j = left[i], right[j]
-                once = ~home[j] | (rep[i] < rep[j])  # two rows at home meet twice
-                a.append(i[once])
-                b.append(j[once])
-        a, b = np.concatenate(a), np.concatenate(b)
-        ids, node = np.unique(rep, return_inverse=True)
-        links = np.bincount(node[a], n[b], len(ids)) + np.bincount(node[b], n[a], len(ids))
-        root = local_roots(len(ids), node[a], node[b])
+        rep, n = rows["rep"].to_numpy(), rows["n"].to_numpy()
+        links, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def merged():
+            return local_roots(len(rows), *map(np.concatenate, zip(*held)))[root] if held else root
+
+        for places in rows.groupby(["tile", "low", "high"]).indices.values():
+            first = rows["first"].to_numpy()[places]
+            one, other = places[first], places[~first]
+            left = Side(rows["v"].iloc[one]) if len(one) else None
+            if rows["low"].iloc[places[0]] == rows["high"].iloc[places[0]]:
+                other, right = one, left
+            elif len(one) and len(other):
+                right = Side(rows["v"].iloc[other])
+            else:
+                continue
+            for i, j in near(left, right, cosine):
+                i, j = one[i], other[j]
+                np.add.at(links, i, n[j])
+                np.add.at(links, j, n[i])
+                a, b = root[i], root[j]
+                if (new := a != b).any():
+                    held.append((a[new], b[new]))
+                    if sum(len(a) for a, _ in held) > len(rows):
+                        root, held = merged(), []
+        root = merged()
         found = np.flatnonzero(links)
-        return pd.DataFrame({"a": ids[found], "b": ids[root[found]], "links": links[found].astype(np.int64)})
+        return pd.DataFrame({"a": rep[found], "b": rep[root[found]], "links": links[found]})
 
     return compare
 
 
+def meetings(reps: DataFrame) -> DataFrame:
+    """Lay out the comparisons: all vectors of a tile meet in parts of bounded size.
+
+    A tile is a label with one length of vectors. Its vectors are dealt into k
+    classes, and part (low, high) holds those of two classes, or of one if these
+    are equal; ``first`` marks the vectors of class low. Each vector is sent k times.
+    """
+    reps = reps.withColumn("tile", F.expr("xxhash64(label, size(v))")).drop("label")
+    sizes = reps.groupBy("tile").agg(F.count("*").alias("rows"), F.expr(f"cast(ceil(count(*) * greatest(any_value(size(v)), {NUMBERS}) / {TILE * NUMBERS}) as int)").alias("k"))
+    dealt = reps.join(sizes.where("rows > 1"), "tile").withColumn("own", F.expr("cast(pmod(xxhash64(rep), k) as int)"))
+    return dealt.selectExpr("*", "explode(sequence(0, k - 1)) met").selectExpr(
+        "tile", "rows", "rep", "n", "v", "least(own, met) low", "greatest(own, met) high", "own <= met first")
+
+
 def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """(vec_id, n_links, component_id) for every row of ``vectors`` (vec_id, embedding, label).
 
@@ -110,21 +119,17 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     links of their own, and so are those without a vec_id. Other columns are ignored.
     """
     values = F.expr("transform(embedding, x -> cast(x as double))")
-    usable = F.expr("""label is not null and size(v) > 0 and forall(v, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))
-        and exists(v, x -> x <> 0)""")
-    rows = vectors.select("vec_id", "label", values.alias("v")).withColumn("usable", F.coalesce(usable, F.lit(False)))
-    rows = keep(rows.withColumn("k", F.expr("if(usable, struct(xxhash64(label, v) as a, xxhash64(v, label, 1) as b), null)")))
+    usable = F.expr("""label is not null and size(d) > 0 and forall(d, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))
+        and exists(d, x -> x <> 0)""")
+    rows = vectors.select("vec_id", "label", F.col("embedding").alias("v"), values.alias("d")).withColumn("usable", F.coalesce(usable, F.lit(False)))
+    rows = rows.withColumn("k", F.expr("if(usable, struct(xxhash64(label, d) as a, xxhash64(d, label, 1) as b), null)"))
     # equal vectors are one from here on
     reps = rows.where("usable").groupBy("k.a", "k.b").agg(
         F.min("vec_id").alias("lowest"), F.count("*").alias("n"), F.any_value("label").alias("label"), F.any_value("v").alias("v"))
-    turn = F.pandas_udf(turned, "array<double>")
-    reps = keep(reps.withColumn("turned", turn("v")).withColumn("rep", F.monotonically_increasing_id()).drop("v"))
-    visits = reps.withColumn("strips", strips(cosine)("turned"))
-    visits = visits.selectExpr("rep", "n", "label", "turned", "posexplode(strips) (block, strip)")
-    visits = visits.selectExpr("*", "explode(array(true, false)) home")
-    visits = visits.withColumn("tile", F.expr("xxhash64(label, size(turned), block, if(home, strip, strip + 1))"))
-    groups = reps.count() * 3 * BLOCKS // GROUP + 1
-    parts = grid(visits.drop("label", "strip"), TILE).withColumn("g", F.expr(f"pmod(xxhash64(tile, r, c), {groups})"))
+    reps = keep(reps.withColumn("rep", F.monotonically_increasing_id()))
+    groups = reps.count() // GROUP + 1
+    group = F.expr(f"if(rows > {FEW}, xxhash64(tile, low, high), pmod(tile, {groups}))")
+    parts = meetings(reps.select("rep", "n", "label", "v")).withColumn("g", group).drop("rows")
     compare = compared(cosine)
     found = keep(parts.groupBy("g").applyInPandas(lambda part: compare(part), "a long, b long, links long"))
     links = found.groupBy(F.col("a").alias("rep")).agg(F.sum("links").alias("links"))

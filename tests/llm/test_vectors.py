@@ -48,3 +48,11 @@ def test_odd_rows(spark):
     rows = [(None, [1.0, 0.0], 1), (4, [1.0, 0.0], 1), (4, [1.0, 0.0], 1), (None, [0.0, 1.0], 1)]
     got = [(r.vec_id, r.n_links, r.component_id) for r in V.near_vectors(spark.createDataFrame(rows, schema)).collect()]
     assert sorted(got, key=str) == [(4, 2, 4), (4, 2, 4), (None, 0, None), (None, 2, 4)]
+
+
+def test_vectors_are_sent_once_per_tile_of_their_label(spark, monkeypatch):
+    reps = spark.range(300).selectExpr("id rep", "1L n", "id % 3 label", "array(1D, id) v")
+    assert V.meetings(reps).count() == 300
+    monkeypatch.setattr(V, "TILE", 40)  # three tiles for the hundred vectors of a label
+    parts = V.meetings(reps).groupBy("rep").count()
+    assert parts.count() == 300 and parts.where("count <> 3").count() == 0
