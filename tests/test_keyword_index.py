@@ -59,3 +59,10 @@ def test_mentions_same_as_plain_search(spark, odd_dir):
                 want.setdefault((name, r.logscan_id), set()).add(r.line_number)
     got = LG.dataset_mentions(results, LG.own_data_sets(SP.lineage_sets(results))).collect()
     assert {(r.data_set, r.logscan_id): (r.lines, r.in_lineage) for r in got} == {k: (len(v), k in own) for k, v in want.items()} and got
+
+
+def test_whole_words_are_looked_up_by_word(spark, monkeypatch):
+    monkeypatch.setattr(KI, "_fragments", None)  # far more of these than words in a line
+    lines = spark.createDataFrame([("load dw.orders now",), ("order_lines",)], "line string")
+    terms = spark.createDataFrame([("dw.orders",), ("orders",), ("order",)], "term string")
+    assert {r.term for r in KI.containing(lines, terms, [], whole_words=True).collect()} == {"dw.orders", "orders"}
