@@ -77,7 +77,7 @@ def superseded_scans(scan_results: DataFrame) -> DataFrame:
     several = next_scan.where("later_id is not null").select("file_name").distinct()
     line = F.sha2(F.to_json(F.struct("line_number", "matching_line"), {"ignoreNullFields": "false"}), 256)
     lines = materialize(
-        scan_results.join(several, "file_name", "left_semi").select(*scan, line.alias("line")).distinct()
+        scan_results.join(several, "file_name", "left_semi").select(*scan, line.alias("line")).repartition(*scan, "line").distinct()
     )
     repeated = materialize(_held(next_scan.where("later_id is not null").drop("at"), lines))
 
@@ -95,6 +95,6 @@ def superseded_scans(scan_results: DataFrame) -> DataFrame:
 
 def compacted_lines(scan_results: DataFrame) -> DataFrame:
     """Stored lines without superseded scans and exact copies."""
-    return scan_results.join(superseded_scans(scan_results), ["file_name", "logscan_id"], "left_anti").select(
-        scan_results.columns
-    ).distinct()
+    left = scan_results.join(superseded_scans(scan_results), ["file_name", "logscan_id"], "left_anti").select(scan_results.columns)
+    # the join leaves all lines of a scan in one place
+    return left.repartition("logscan_id", "file_name", "line_number").distinct()
