@@ -15,7 +15,7 @@ import re
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runaudit.functions import patterns as P
@@ -35,14 +35,22 @@ def _literal(folder: str) -> str:
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", folder)
 
 
-def _any_file(spark: SparkSession, pattern: str) -> bool:
+def _load(reader: DataFrameReader, patterns: list[str]) -> DataFrame | None:
+    """What ``reader`` finds under all patterns at once; None if one of them matches no file."""
     try:
-        spark.read.format("binaryFile").load(pattern)
+        return reader.load(patterns) if patterns else None
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        return False
-    return True
+        return None
+
+
+def _matching(spark: SparkSession, patterns: list[str]) -> list[str]:
+    """The patterns that match a file, looked for by halves, as every lookup lists files."""
+    if _load(spark.read.format("binaryFile"), patterns) is not None:
+        return patterns
+    half = len(patterns) // 2
+    return _matching(spark, patterns[:half]) + _matching(spark, patterns[half:]) if half else []
 
 
 def _local_path(uri: Column) -> Column:
@@ -85,10 +93,14 @@ def read_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
     The files' folders are listed anew, so only these few names pass through the
     driver, and file names may hold any signs."""
     folders = files.select(F.regexp_extract("file_path", "^(.*)/[^/]*$", 1).alias("folder")).distinct().collect()
-    patterns = [p for r in folders if (p := _pattern(_literal(r["folder"]))) and _any_file(spark, p)]
-    if not patterns:
+    patterns = [_pattern(_literal(r["folder"])) for r in folders]
+    reader = spark.read.format("text").option("ignoreMissingFiles", "true")
+    found = _load(reader, patterns)
+    if found is None:  # some pattern matches nothing
+        found = _load(reader, _matching(spark, patterns))
+    if found is None:
         return spark.createDataFrame([], LINES_SCHEMA)
-    raw = spark.read.option("ignoreMissingFiles", "true").text(patterns).select(
+    raw = found.select(
         F.col("value").alias("line"),
         # this path comes with percent signs for spaces, brackets and the like
         _local_path(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))).alias("file_path"),

@@ -74,3 +74,18 @@ def test_file_gone_since_the_listing_is_skipped(spark, tmp_path):
     (tmp_path / "gone.log").unlink()
     found = {r.file_path.rpartition("/")[2] for r in FS.read_lines(spark, listed).collect()}
     assert found == {"a.log", "b[1].log"}
+
+
+def test_folders_are_looked_up_together(spark, tmp_path, monkeypatch):
+    from pyspark.sql import DataFrameReader
+
+    for i in range(16):
+        _write(str(tmp_path / f"run {i}" / "a.log"), b"one\ntwo\n", 1_700_000_000)
+    paths = [str(tmp_path / f"run {i}" / "a.log") for i in range(16)]
+    listed = lambda names: spark.createDataFrame([(n,) for n in names], "file_path string")
+    calls, load = [], DataFrameReader.load
+    monkeypatch.setattr(DataFrameReader, "load", lambda self, *a, **k: calls.append(a) or load(self, *a, **k))
+    assert read_lines(spark, listed(paths)).count() == 32 and len(calls) == 1
+    # a missing folder is found by halves, and the others are still read
+    assert read_lines(spark, listed([*paths, str(tmp_path / "missing" / "a.log")])).count() == 32 and len(calls) < 16
+    assert read_lines(spark, listed([str(tmp_path / "missing" / "a.log")])).count() == 0
