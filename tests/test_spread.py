@@ -6,6 +6,8 @@ import re
 
 from pyspark.sql import functions as F
 
+from runaudit.operators import audit as A
+from runaudit.operators import line_features as LF
 from runaudit.operators import maintenance as M
 from runaudit.operators.ordered import running
 
@@ -30,3 +32,15 @@ def test_compacting_a_long_scan(spark, capsys):
     compact = M.compacted_lines(rows)
     assert ["logscan_id", "file_name", "line_number"] in shuffled_by(compact, capsys)
     assert compact.count() == 25
+
+
+def test_text_of_lines_is_sorted_once(spark, capsys):
+    lines = spark.createDataFrame(
+        [("a", "f", 1, None, " ", None), ("b", "f", 1, None, "user: me", None)],
+        "logscan_id string, file_name string, line_number long, line_timestamp timestamp_ntz, matching_line string, system_type string",
+    ).withColumn("scan_timestamp", F.lit("2025-05-01").cast("timestamp"))
+    facts = A.session_facts(LF.annotate(lines)).select("logscan_id", "has_content", "text_user")
+    facts.explain("formatted")
+    sorts = re.findall(r"\(\d+\) Sort\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sorts and not any(re.search(r"\btext#", columns) for columns in sorts)
+    assert sorted(tuple(r) for r in facts.collect()) == [("a", False, None), ("b", True, "me")]
