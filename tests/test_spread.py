@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from runaudit.operators import audit as A
 from runaudit.operators import line_features as LF
 from runaudit.operators import maintenance as M
+from runaudit.operators import session_parts as SP
 from runaudit.operators.ordered import running
 
 
@@ -44,3 +45,19 @@ def test_text_of_lines_is_sorted_once(spark, capsys):
     sorts = re.findall(r"\(\d+\) Sort\nInput \[\d+\]: (.*)", capsys.readouterr().out)
     assert sorts and not any(re.search(r"\btext#", columns) for columns in sorts)
     assert sorted(tuple(r) for r in facts.collect()) == [("a", False, None), ("b", True, "me")]
+
+
+def test_lines_of_a_long_session_get_its_reading(spark, capsys):
+    # made-up sessions: the first line decides, whatever later lines say
+    rows = spark.range(60).selectExpr(
+        "if(id < 40, 'text', 'json') logscan_id", "'f' file_name", "id % 40 line_number", "concat('line ', id) matching_line",
+        "if(id < 40, if(id = 0, 'INFA', 'CSV'), if(id = 40, 'CSV', 'INFA')) system_type", "timestamp'2025-05-01' scan_timestamp",
+        "timestamp_ntz'2025-05-01' line_timestamp")
+    routed = SP.routed_lines(rows, stretch=10).select("logscan_id", "line_number", "session_json_route")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert shuffled_by(routed, capsys).count(["logscan_id", "stretch"]) >= 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert {tuple(r) for r in routed.collect()} == {(s, i, s == "json") for s, n in (("text", 40), ("json", 20)) for i in range(n)}
