@@ -2,9 +2,10 @@
 
 A word's probability is that of its class, given the words before it, times that
 of the word within its class, given the same words. Frequent words form classes by
-the words they follow; all others are one class, within which their counts decide.
-Within a class the most frequent words are outcomes of their own, and the rest
-are one outcome, shared out by counts.
+the words they follow; all others are one class. Within a class the most frequent
+words are outcomes of their own, and the rest are one outcome. Words that have no
+outcome of their own share it by how often each follows the word before it, if that
+is one of the most frequent, or any other word.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ BUCKETS = 1 << 14
 #: Tokens handled at once, and tokens of one gradient step.
 STEP, BATCH = 200_000, 16_384
 RATE = 0.5
+#: What each word seen after a guide word gives up to all that share its outcome.
+DISCOUNT = 0.75
 #: The token that ends every text; no word can be equal to it.
 END = b"\n"
 
@@ -107,12 +110,23 @@ class Model:
         self.place[order] = np.minimum(rank, CLASSES)
         mass = np.bincount((self.kind * (CLASSES + 1) + self.place)[:-1], self.n + 0.5, (CLASSES + 1) ** 2).reshape(-1, CLASSES + 1)
         mass[CLASSES, 0] = max(self.total - self.n.sum() + 0.5 * (self.distinct - len(self.n) + 1), 0.5)
-        self.mass = np.log10(np.maximum(mass, 0.5))
+        self.rest = max(mass[CLASSES, 0], 0.5)
+        self.within = np.log10(np.append(self.shared(follows, mass), np.full((1, GUIDES + 1), 1 / self.rest), axis=0)).astype(np.float32)
         whole = np.maximum(mass.sum(axis=1), 0.5)
         self.prior = np.log(whole / whole.sum()).astype(np.float32)
         self.inner = np.log(np.maximum(mass / whole[:, None], 1e-300)).astype(np.float32)
         self.logs = np.log10(self.n + 0.5)
 
+    def shared(self, follows: np.ndarray, mass: np.ndarray) -> np.ndarray:
+        """Each frequent word's part of its outcome after each guide word and, last, after any other."""
+        outcome = self.kind[:-1] * (CLASSES + 1) + self.place[:-1]
+        plain = (self.n + 0.5) / mass.ravel()[outcome]
+        parts = np.empty((len(plain), GUIDES + 1))
+        for k, n in enumerate([*follows.T, np.maximum(self.n - follows.sum(axis=1), 0)]):
+            whole, kinds = (np.bincount(outcome, x, mass.size)[outcome] for x in (n, n > 0))
+            parts[:, k] = np.where(whole > 0, (np.maximum(n - DISCOUNT, 0) + DISCOUNT * kinds * plain) / np.maximum(whole, 1), plain)
+        return parts
+
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """Each word's place among the frequent ones, or their number for another word."""
         if not len(self.words):
@@ -149,7 +163,7 @@ class Model:
 
     def log_chances(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Each token's log10 probability; that of a word that isn't frequent lacks its own count."""
-        found = np.append(self.logs, 0.0)[ids] - self.mass[self.kind[ids], self.place[ids]]
+        found = self.within[ids, self.guide[self.before(ids, sizes, 1)]].astype(float)
         for table, tokens, rows, outcome, shares in self.levels(ids, sizes):
             chance = np.empty(len(rows))
             for at in range(0, len(rows), BATCH):
@@ -161,17 +175,19 @@ class Model:
 
 def numbered(model):
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each text as places of frequent words, and the hashes of its other words."""
+        """Each text as places of frequent words, and the hashes of its other words with the guide words before them."""
         own = model.value
         for batch in batches:
             for first, sizes, kind, hashes in tokens(list(batch["text"])):
                 ids = own.look_up(hashes)[kind]
                 other = ids == len(own.words)
                 ends = np.cumsum(sizes)[:-1]
+                at = np.cumsum(other)[ends - 1]
                 yield pd.DataFrame({
                     "row": batch["row"].to_numpy()[first : first + len(sizes)],
                     "ids": np.split(ids.astype(np.int32), ends),
-                    "others": np.split(hashes[kind[other]], np.cumsum(other)[ends - 1]),
+                    "others": np.split(hashes[kind[other]], at),
+                    "guides": np.split(own.guide[own.before(ids, sizes, 1)[other]].astype(np.int8), at),
                 })
 
     return number
@@ -282,6 +298,22 @@ def scored(model):
     return score
 
 
+def other_words(texts: DataFrame, rest: float) -> DataFrame:
+    """Per row of ``texts``, as ``numbered`` returns them, what its other words add: how
+    many are ``known``, the ``logs`` of their counts, and these ``shared`` out by the guide word before.
+
+    ``rest`` is the sum of the counts of all such words, the unseen included.
+    """
+    tokens = texts.selectExpr("row.row", "row.held_out", "inline(arrays_zip(others, guides)) as (word, guide)")
+    pairs = keep(tokens.where("not held_out").groupBy("word", "guide").agg(F.count("*").alias("n")))
+    words = pairs.groupBy("word").agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("guide", "n"))).alias("after"))
+    guides = F.broadcast(pairs.groupBy("guide").agg(F.sum("n").alias("whole"), F.count("*").alias("kinds")))
+    count = "(coalesce(n, 0) + 0.5D)"
+    share = f"(greatest(coalesce(after[guide], 0) - {DISCOUNT}D, 0D) * {rest}D + {DISCOUNT}D * kinds * {count}) / whole"
+    return tokens.join(words, "word", "left").join(guides, "guide", "left").groupBy("row").agg(
+        F.count("n").alias("known"), F.expr(f"sum(log10({count}))").alias("logs"), F.expr(f"sum(log10(coalesce({share}, {count})))").alias("shared"))
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Scores for every row of ``docs`` (doc_id, text), learnt from the rows where ``held_out`` isn't true.
 
@@ -299,18 +331,15 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     # the row numbers tell rows with equal ids apart; they are written down with what they stand for
     row = f"row struct<row: long, doc_id: {docs.schema['doc_id'].dataType.simpleString()}, held_out: boolean>"
     texts = rows.select(F.struct(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out").alias("row"), "text")
-    texts = keep(texts.mapInPandas(numbered(share(model)), f"{row}, ids array<int>, others array<long>"))
+    texts = keep(texts.mapInPandas(numbered(share(model)), f"{row}, ids array<int>, others array<long>, guides array<byte>"))
     fit(model, texts.where("not row.held_out"))
     parts = texts.select("row", "ids").mapInPandas(scored(share(model)), f"{row}, n_tokens long, n_frequent long, counts double, model double")
     parts = parts.select("row.*", "n_tokens", "n_frequent", "counts", "model")
-    others = texts.selectExpr("row.row", "explode(others) word")
-    others = others.join(counts, "word", "left").groupBy("row").agg(
-        F.count("n").alias("known"), F.expr("sum(log10(coalesce(n, 0) + 0.5))").alias("logs"))
     whole = float(np.log10(model.total + 0.5 * (model.distinct + 1)))
-    return parts.join(others, "row", "left").select(
+    return parts.join(other_words(texts, model.rest), "row", "left").select(
         "doc_id", "held_out", "n_tokens", F.expr("n_frequent + coalesce(known, 0L) n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
         (F.col("counts") + F.expr("coalesce(logs, 0D)") - F.col("n_tokens") * whole).alias("base_score"),
-        (F.col("model") + F.expr("coalesce(logs, 0D)")).alias("score"),
+        (F.col("model") + F.expr("coalesce(shared, 0D)")).alias("score"),
     )
 
 

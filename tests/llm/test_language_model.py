@@ -64,5 +64,28 @@ def test_the_word_before_tells_words_of_a_class_apart(spark):
     assert got[1000].score > got[1001].score + 50
 
 
+def test_the_word_before_tells_rare_words_apart(spark, monkeypatch):
+    # made-up words x0.. only follow "aa", y0.. only "bb"; none of them is among the frequent ones
+    monkeypatch.setattr(M, "FREQUENT", 3)
+    rng = random.Random(5)
+    text = lambda a, b: " ".join(f"aa {a}{rng.randrange(40)} bb {b}{rng.randrange(40)}" for _ in range(100))
+    rows = [(i, text("x", "y")) for i in range(30)]
+    rows += [(1000, "aa x1 bb y1 " * 50), (1001, "aa y1 bb x1 " * 50), (1002, "aa new bb new " * 50)]
+    got = {r.doc_id: r for r in M.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.expr("doc_id >= 1000")).collect()}
+    assert got[1000].base_score == pytest.approx(got[1001].base_score)
+    assert got[1000].score > got[1001].score + 50 > got[1002].score
+
+
+def test_shares_of_an_outcome_add_up_to_one(monkeypatch):
+    monkeypatch.setattr(M, "CLASSES", 3)
+    follows = np.random.default_rng(2).integers(0, 3, (50, M.GUIDES))
+    model = M.Model(np.arange(50), follows.sum(axis=1) + np.arange(50) % 4, total=5000, distinct=60)
+    model.classify(follows)
+    outcomes = model.kind[:-1] * 4 + model.place[:-1]
+    for k in {*outcomes}:
+        assert np.allclose((10.0 ** model.within[:-1][outcomes == k]).sum(axis=0), 1, atol=1e-5)
+    assert np.ptp(model.within[:-1], axis=1).max() > 0.5
+
+
 def test_empty_table(spark):
     assert M.score_texts(spark.createDataFrame([], "doc_id long, text string"), F.lit(False)).count() == 0
