@@ -15,14 +15,20 @@ from runaudit.operators.audit import audit_sessions
 
 #: A session with more lines than this does not go into a bucket.
 LONG_SESSION = 1_000_000
+#: Lines of a bucket, on average, once there are more than fill LEAST_BUCKETS.
+BUCKET_LINES, LEAST_BUCKETS = 100_000, 200
 
 
-def store_by_session(scan_results: DataFrame, table: str, buckets: int = 200, long_session: int = LONG_SESSION) -> None:
+def store_by_session(scan_results: DataFrame, table: str, buckets: int | None = None, long_session: int = LONG_SESSION) -> None:
     """Write all lines to the new tables ``table`` (bucketed) and ``table``_long.
 
-    Choose ``buckets`` so that one holds a few hundred megabytes of lines.
+    The number of ``buckets`` follows that of the lines if it isn't given, so that
+    the task that reads a bucket needs no more memory for a larger table.
     """
+    if buckets is None:
+        buckets = max(LEAST_BUCKETS, -(-scan_results.count() // BUCKET_LINES))
     long = scan_results.groupBy("logscan_id").count().where(F.col("count") > long_session).select("logscan_id")
+    long = F.broadcast(long)  # so few that lines need not be sorted by session to tell them apart
     short = scan_results.join(long, "logscan_id", "left_anti").repartition(buckets, "logscan_id")
     short.write.bucketBy(buckets, "logscan_id").sortBy("logscan_id", "line_number").saveAsTable(table)
     scan_results.join(long, "logscan_id", "left_semi").write.saveAsTable(f"{table}_long")

@@ -38,3 +38,14 @@ def test_single_sessions_come_from_their_buckets(spark, small_dir):
     # one bucket's file is read, not four
     assert spark.table(table).rdd.getNumPartitions() == 4
     assert spark.table(table).where(F.col("logscan_id") == one.logscan_id).rdd.getNumPartitions() == 1
+
+
+def test_buckets_follow_the_number_of_lines(spark, monkeypatch):
+    monkeypatch.setattr(ST, "BUCKET_LINES", 10)
+    monkeypatch.setattr(ST, "LEAST_BUCKETS", 2)
+    lines = spark.range(95).selectExpr("cast(id % 30 as string) logscan_id", "id line_number")
+    for part, buckets in ((lines.limit(5), 2), (lines, 10)):
+        table = f"lines_{uuid.uuid4().hex}"
+        ST.store_by_session(part, table)
+        found = {r.col_name: r.data_type for r in spark.sql(f"describe extended {table}").collect()}
+        assert found["Num Buckets"] == str(buckets) and spark.table(table).count() == part.count()
