@@ -11,9 +11,11 @@ is one of the most frequent, or any other word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +26,12 @@ from runaudit.llm.storage import keep, read_table
 FREQUENT = 1 << 17
 #: Classes of frequent words, and the most frequent words by which they are told apart.
 CLASSES, GUIDES = 15, 32
-#: Rows of each parameter table, one for classes and one for words within them, that the features are hashed to.
+#: Rows of each parameter table, one for classes and one for words within them, that the features are hashed to; a power of two.
 BUCKETS = 1 << 14
 #: Tokens handled at once, and tokens of one gradient step.
 STEP, BATCH = 200_000, 16_384
+#: Table rows whose gradients are summed at once; so few stay in the processor's cache.
+PART = 512
 RATE = 0.5
 #: What each word seen after a guide word gives up to all that share its outcome.
 DISCOUNT = 0.75
@@ -41,10 +45,10 @@ def tokens(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarra
     sizes: list[int] = []
 
     def packed(first: int):
-        distinct: dict[bytes, int] = {}
-        kind = np.fromiter((distinct.setdefault(w, len(distinct)) for w in words), np.int64, len(words))
+        encoded = pa.array(words, pa.large_binary()).dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct)).view(np.int64)
-        return first, np.array(sizes), kind, hashes
+        return first, np.array(sizes), encoded.indices.to_numpy().astype(np.int64), hashes
 
     for i, text in enumerate(texts):
         new = (text or "").encode().lower().split()
@@ -143,23 +147,25 @@ class Model:
         """Rows of the parameter table: the last word, the last two, and single words further back."""
         a, b, c = (self.before(ids, sizes, k) for k in (1, 2, 3))
         mixed = [(a * 4 + 1), (b * 4 + 2), (c * 4 + 3), (a * 1_000_003 + b) * 4]
-        return np.stack([((m * 0x9E3779B97F4A7C1) >> 20) % BUCKETS for m in mixed], axis=1)
+        return np.stack([((m * 0x9E3779B97F4A7C1) >> 20) & (BUCKETS - 1) for m in mixed], axis=1)
 
     def levels(self, ids: np.ndarray, sizes: np.ndarray) -> Iterator[tuple]:
         """(table, tokens, their rows in it, their outcomes, logs of the outcomes' shares) for both softmaxes."""
         rows, kind = self.features(ids, sizes), self.kind[ids]
         yield 0, slice(None), rows, kind, np.broadcast_to(self.prior, (len(ids), CLASSES + 1))
         at = np.flatnonzero(kind < CLASSES)
-        inner = ((rows[at] * (CLASSES + 1) + kind[at, None]) * 0x9E3779B97F4A7C1 >> 20) % BUCKETS
+        inner = ((rows[at] * (CLASSES + 1) + kind[at, None]) * 0x9E3779B97F4A7C1 >> 20) & (BUCKETS - 1)
         yield 1, at, inner, self.place[ids[at]], self.inner[kind[at]]
 
     def chances(self, table: int, rows: np.ndarray, shares: np.ndarray) -> np.ndarray:
         """The probability of each outcome for each token."""
         score = shares.copy()
         for column in rows.T:
-            score += self.weights[table][column]
-        score = np.exp(score - score.max(axis=1, keepdims=True))
-        return score / score.sum(axis=1, keepdims=True)
+            score += self.weights[table].take(column, axis=0)
+        score -= reduce(np.maximum, score.T)[:, None]  # much faster than max() along short rows
+        np.exp(score, out=score)
+        score /= score.sum(axis=1, keepdims=True)
+        return score
 
     def log_chances(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Each token's log10 probability; that of a word that isn't frequent lacks its own count."""
@@ -224,7 +230,11 @@ def row_sums(rows: np.ndarray, gap: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     order = np.argsort(flat, kind="stable")
     flat = flat[order]
     starts = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
-    return flat[starts], np.add.reduceat(gap[order // rows.shape[1]], starts, axis=0)
+    sums, ends = np.empty((len(starts), gap.shape[1]), gap.dtype), np.append(starts, len(flat))
+    for at in range(0, len(starts), PART):
+        first, last = ends[at], ends[min(at + PART, len(starts))]
+        np.add.reduceat(gap.take(order[first:last] // rows.shape[1], axis=0), starts[at : at + PART] - first, axis=0, out=sums[at : at + PART])
+    return flat[starts], sums
 
 
 def trained(model):

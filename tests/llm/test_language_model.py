@@ -2,6 +2,7 @@
 
 import math
 import random
+import sys
 from collections import Counter
 
 import numpy as np
@@ -87,5 +88,17 @@ def test_shares_of_an_outcome_add_up_to_one(monkeypatch):
     assert np.ptp(model.within[:-1], axis=1).max() > 0.5
 
 
+def test_no_python_code_runs_for_single_words():
+    texts, calls = [" ".join(f"Word{i % 700}" for i in range(20_000)), None, "word0 new"], []
+    sys.setprofile(lambda frame, event, _: calls.append(event))
+    try:
+        (first, sizes, kind, hashes), = M.tokens(texts)
+    finally:
+        sys.setprofile(None)
+    assert len(calls) < 1000
+    assert (first, [*sizes], len(hashes)) == (0, [20_001, 1, 3], 702)
+    assert [*kind[[0, 1, 700, 20_000, 20_001, 20_002, 20_003]]] == [0, 1, 0, 700, 700, 0, 701]
+
+
 def test_empty_table(spark):
     assert M.score_texts(spark.createDataFrame([], "doc_id long, text string"), F.lit(False)).count() == 0
